@@ -19,6 +19,11 @@ from rosterkit.functions.text import column
 # Options shared by readers and writers: RFC 4180 quoting and UTF-8.
 CSV_FORMAT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# Read marker of a quoted empty field. Spark reads both an unquoted empty field
+# and a quoted one ("") as null by default; marking the quoted one lets the
+# reader turn it back into the empty string. It is a private-use character.
+EMPTY_MARK = "\ue000"
+
 # Writer options that keep leading and trailing spaces.
 CSV_WRITE = {
     **CSV_FORMAT,
@@ -34,19 +39,30 @@ def read_csv(
     *,
     schema: StructType | str | None = None,
     multiline: bool = True,
+    keep_empty: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read CSV files with a header line; every column is text named by the header.
 
     ``multiline`` lets quoted values hold line breaks. Each file is then read
-    by one task, so write many files rather than one for large inputs.
+    by one task, so write many files rather than one for large inputs. With
+    ``keep_empty`` a quoted empty field reads as the empty string and only an
+    unquoted empty field as null, so tables written by :func:`write_csv` come
+    back exactly.
     """
-    reader = spark.read.options(**CSV_FORMAT).options(
-        header="true", inferSchema="false", multiLine=str(multiline).lower(), **options
-    )
+    settings = {"header": "true", "inferSchema": "false", "multiLine": str(multiline).lower()}
+    if keep_empty:
+        settings["emptyValue"] = EMPTY_MARK
+    reader = spark.read.options(**CSV_FORMAT).options(**settings).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if not keep_empty:
+        return df
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns(
+        {n: F.when(column(n) == EMPTY_MARK, F.lit("")).otherwise(column(n)) for n in text}
+    )
 
 
 def read_csv_headerless(
@@ -76,16 +92,26 @@ def read_csv_headerless(
     return df
 
 
-def write_csv(df: DataFrame, path: str, *, single_file: bool = True, **options: str) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    *,
+    single_file: bool = True,
+    order_by: Sequence[str | Column] | None = None,
+    **options: str,
+) -> None:
     """Replace the folder ``path`` with ``df`` as CSV with a header.
 
     With ``single_file`` exactly one data file is written: the rows are
     gathered into one partition after all upstream work has run in parallel,
-    and an empty input gives a file holding only the header. Otherwise Spark
-    writes one file per partition, after adaptive execution has balanced them.
+    sorted by ``order_by`` if given, and an empty input gives a file holding
+    only the header. Otherwise Spark writes one file per partition, after
+    adaptive execution has balanced them.
     """
     if single_file:
         df = df.repartition(1)
+        if order_by:
+            df = df.sortWithinPartitions(*[column(c) for c in order_by])
     else:
         df = df.hint("rebalance")
     df.write.mode("overwrite").options(**CSV_WRITE).options(**options).csv(path)
@@ -95,13 +121,15 @@ def write_partitioned_csv(df: DataFrame, path: str, by: str, **options: str) ->
     """Replace ``path`` with one ``by=value`` folder of CSV files per value of ``by``.
 
     The column is taken out of the files and kept in the folder names; null and
-    the empty string go to Spark's default partition folder. Rows are
+    the empty string go to Spark's default partition folder. Every earlier
+    folder under ``path`` is replaced, whatever the session's overwrite mode. Rows are
     rebalanced by the column first, so a large value is split over several
     writers and files instead of one task.
     """
     (
         df.hint("rebalance", by)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(by)
         .options(**CSV_WRITE)
         .options(**options)
@@ -153,7 +181,14 @@ def read_csv_by_header(
     """
     positions = [f"_c{i}" for i in range(max_columns)]
     raw = (
-        read_csv(spark, path, schema=text_schema(positions), multiline=multiline, header="false")
+        read_csv(
+            spark,
+            path,
+            schema=text_schema(positions),
+            multiline=multiline,
+            keep_empty=False,
+            header="false",
+        )
         .withColumn("source_file", F.col("_metadata.file_path"))
         .withColumn("_split_start", F.col("_metadata.file_block_start"))
         .withColumn("_row_id", F.monotonically_increasing_id())

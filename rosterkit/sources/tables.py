@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,3 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the shared folder."""
     return f"{shared_folder(spark)}/rosterkit/{job}-{uuid.uuid4().hex}"
+
+
+def staging_folder(spark: SparkSession, output: str) -> str:
+    """The shared-folder location where a job writing to ``output`` stages tables.
+
+    It depends only on ``output``, so a rerun into the same output replaces
+    what a stopped run staged instead of leaving it behind.
+    """
+    digest = hashlib.sha1(output.encode("utf-8")).hexdigest()[:16]
+    return f"{shared_folder(spark)}/rosterkit/staging/{digest}"
