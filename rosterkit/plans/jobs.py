@@ -134,7 +134,7 @@ def read_report_outputs(spark: SparkSession, output: str) -> dict[str, DataFrame
     outputs = JobOutputs(output.rstrip("/"))
     return {
         "players_by_continent": read_csv(
-            spark, outputs.players_by_continent, schema=text_schema(ENRICHED_COLUMNS)
+            spark, outputs.players_by_continent, schema=text_schema(ENRICHED_COLUMNS), partitions=["continent"]
         ),
         "merged_players": read_csv(
             spark, outputs.merged_players, schema=text_schema(MERGED_COLUMNS)
@@ -166,7 +166,7 @@ def continent_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export enriched players by continent and read the export back, folder values included."""
     out = run_folder(spark, "continent-export")
     export_by_continent(base.player_rows(spark, folder), base.country_continents(spark, folder), out)
-    return read_csv(spark, out, schema=text_schema(ENRICHED_COLUMNS))
+    return read_csv(spark, out, schema=text_schema(ENRICHED_COLUMNS), partitions=["continent"])
 
 
 def salary_merge_job(spark: SparkSession, folder: str) -> DataFrame:

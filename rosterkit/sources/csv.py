@@ -40,6 +40,7 @@ def read_csv(
     schema: StructType | str | None = None,
     multiline: bool = True,
     keep_empty: bool = True,
+    partitions: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
     """Read CSV files with a header line; every column is text named by the header.
@@ -48,7 +49,8 @@ def read_csv(
     by one task, so write many files rather than one for large inputs. With
     ``keep_empty`` a quoted empty field reads as the empty string and only an
     unquoted empty field as null, so tables written by :func:`write_csv` come
-    back exactly.
+    back exactly. ``partitions`` names partition columns, whose values come
+    from folder names and are left as they are.
     """
     settings = {"header": "true", "inferSchema": "false", "multiLine": str(multiline).lower()}
     if keep_empty:
@@ -59,7 +61,11 @@ def read_csv(
     df = reader.csv(path)
     if not keep_empty:
         return df
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    text = [
+        f.name
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType) and f.name not in partitions
+    ]
     return df.withColumns(
         {n: F.when(column(n) == EMPTY_MARK, F.lit("")).otherwise(column(n)) for n in text}
     )
@@ -150,7 +156,7 @@ def read_partition(
     the partition column prunes the listing, so no file of another folder is
     opened; a value without a folder gives no rows.
     """
-    return read_csv(spark, path, schema=schema).filter(column(by) == value)
+    return read_csv(spark, path, schema=schema, partitions=[by]).filter(column(by) == value)
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -199,9 +205,11 @@ def read_csv_by_header(
         .groupBy("source_file")
         .agg(F.min_by(values, F.col("_row_id")).alias("_header"), F.min("_row_id").alias("_header_id"))
     )
+    # array_position is 0 for an absent name; array_contains would give null
+    # for it, since the padded header holds nulls.
     missing = F.filter(
         F.array(*[F.lit(n) for n in required]),
-        lambda n: ~F.array_contains(F.col("_header"), n),
+        lambda n: F.array_position(F.col("_header"), n) == 0,
     )
     headers = headers.withColumn("missing", missing)
     rejected = headers.filter(F.size("missing") > 0).select("source_file", "missing")
