@@ -5,6 +5,8 @@ Player files carry amounts as text such as ``€12M``, ``€7.5M``, ``€450K``
 its suffix become one scientific-notation literal (``7.5E6``) that is cast to
 the decimal type in a single step, so the result is rounded half up exactly
 once and an amount too large for the type becomes null under ANSI mode too.
+The text is checked against the amount shape once; the suffix is then
+rewritten in place, which costs less than extracting number and suffix.
 """
 
 from __future__ import annotations
@@ -33,12 +35,10 @@ SUFFIX_EXPONENTS = {"M": "E6", "K": "E3"}
 
 
 def _scaled(text: Column, shape: str) -> Column:
-    number = F.regexp_extract(text, shape, 1)
-    suffix = F.regexp_extract(text, shape, 2)
-    exponent = F.lit("E0")
+    literal = text
     for letter, exp in SUFFIX_EXPONENTS.items():
-        exponent = F.when(suffix == letter, F.lit(exp)).otherwise(exponent)
-    return F.when(text.rlike(shape), F.concat(number, exponent).try_cast(AMOUNT_TYPE))
+        literal = F.regexp_replace(literal, letter + "$", exp)
+    return F.when(text.rlike(shape), literal.try_cast(AMOUNT_TYPE))
 
 
 def parse_amount(c: str | Column) -> Column:

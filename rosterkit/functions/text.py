@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex class of the six ASCII whitespace characters: space, tab, line
-# feed, carriage return, form feed and vertical tab. The no-break space is
-# deliberately not in it.
-ASCII_WHITESPACE = "[ \\t\\n\\r\\f\\x0B]"
+# The six ASCII whitespace characters: space, tab, line feed, carriage
+# return, form feed and vertical tab. The no-break space is not one of them.
+ASCII_WHITESPACE = " \t\n\r\f\x0b"
 
 # Everything that is not an ASCII letter or digit.
 NON_ALNUM = "[^a-zA-Z0-9]"
@@ -41,8 +40,12 @@ def lower_trim(c: str | Column) -> Column:
 
 
 def remove_whitespace(c: str | Column) -> Column:
-    """Delete all ASCII whitespace, inner whitespace included."""
-    return F.regexp_replace(column(c), ASCII_WHITESPACE, "")
+    """Delete all ASCII whitespace, inner whitespace included.
+
+    ``translate`` deletes characters that have no replacement, by table
+    lookup, which is cheaper than a regular expression.
+    """
+    return F.translate(column(c), ASCII_WHITESPACE, "")
 
 
 def blank_to_null(c: str | Column) -> Column:

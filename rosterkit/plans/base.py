@@ -14,12 +14,14 @@ from rosterkit.sources.tables import (
     COUNTRY_CONTINENTS,
     PLAYER_ROWS,
     SALARY_UPDATES,
+    read_spread,
     read_table,
 )
 
 
 def player_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PLAYER_ROWS).select(*PLAYER_COLUMNS)
+    """The raw player rows, spread over all cores when the file has few row groups."""
+    return read_spread(spark, folder, PLAYER_ROWS).select(*PLAYER_COLUMNS)
 
 
 def country_continents(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +29,8 @@ def country_continents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SALARY_UPDATES)
+    """The salary update feed, spread over all cores when the file has few row groups."""
+    return read_spread(spark, folder, SALARY_UPDATES)
 
 
 def enriched_players(spark: SparkSession, folder: str) -> DataFrame:

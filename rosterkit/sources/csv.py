@@ -8,7 +8,9 @@ quote and escape characters. Every column of a CSV read with a header is text.
 
 from __future__ import annotations
 
+import csv as pycsv
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,12 +166,35 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
+def first_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The first line of every file under ``path``: ``(source_file, line)``.
+
+    Files are scanned as plain text, which is much cheaper than parsing them,
+    and the first line of a file is the earliest line of its first split.
+    """
+    lines = (
+        spark.read.text(path)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_line_id"),
+        )
+        .filter(F.col("_split_start") == 0)
+    )
+    return lines.groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line"))
+
+
+def _header_names(line: str) -> list[str]:
+    names = next(pycsv.reader([line.lstrip("\ufeff")], quotechar='"', doublequote=True))
+    return [n.strip("\r") for n in names]
+
+
 def read_csv_by_header(
     spark: SparkSession,
     path: str | Sequence[str],
     required: Sequence[str],
     *,
-    max_columns: int = 64,
     multiline: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV files whose headers may order their columns differently.
@@ -180,47 +205,35 @@ def read_csv_by_header(
     required columns and ``source_file``; ``rejected_files`` has
     ``source_file`` and ``missing``, the absent names.
 
-    The files are read positionally, with up to ``max_columns`` columns. The
-    first row of each file is found as the earliest row of the file's first
-    split; these headers, one row per file, are joined back to the rows by
-    file name. Nothing is gathered on the driver.
+    The first lines are found by one text scan and grouped by header. Only
+    the distinct headers, each with its list of files, reach the driver, so
+    what the driver holds grows with the number of files and header layouts,
+    never with rows. Each group of files is then read by Spark's CSV reader
+    with its own column order, and the groups are combined.
     """
-    positions = [f"_c{i}" for i in range(max_columns)]
-    raw = (
-        read_csv(
-            spark,
-            path,
-            schema=text_schema(positions),
-            multiline=multiline,
-            keep_empty=False,
-            header="false",
-        )
-        .withColumn("source_file", F.col("_metadata.file_path"))
-        .withColumn("_split_start", F.col("_metadata.file_block_start"))
-        .withColumn("_row_id", F.monotonically_increasing_id())
+    groups = (
+        first_lines(spark, path)
+        .groupBy("line")
+        .agg(F.sort_array(F.collect_list("source_file")).alias("files"))
+        .collect()
     )
-    values = F.array(*[F.col(p) for p in positions])
-    headers = (
-        raw.filter(F.col("_split_start") == 0)
-        .groupBy("source_file")
-        .agg(F.min_by(values, F.col("_row_id")).alias("_header"), F.min("_row_id").alias("_header_id"))
-    )
-    # array_position is 0 for an absent name; array_contains would give null
-    # for it, since the padded header holds nulls.
-    missing = F.filter(
-        F.array(*[F.lit(n) for n in required]),
-        lambda n: F.array_position(F.col("_header"), n) == 0,
-    )
-    headers = headers.withColumn("missing", missing)
-    rejected = headers.filter(F.size("missing") > 0).select("source_file", "missing")
-    accepted = headers.filter(F.size("missing") == 0).select("source_file", "_header", "_header_id")
-
-    def by_name(name: str) -> Column:
-        return F.element_at(values, F.array_position(F.col("_header"), name).cast("int"))
-
-    rows = (
-        raw.join(accepted, "source_file")
-        .filter(F.col("_row_id") != F.col("_header_id"))
-        .select(*[by_name(n).alias(n) for n in required], "source_file")
-    )
-    return rows, rejected
+    parts, rejected = [], []
+    for group in sorted(groups, key=lambda g: g.line or ""):
+        names = _header_names(group.line or "")
+        missing = [n for n in required if n not in names]
+        if missing:
+            rejected += [(f, missing) for f in group.files]
+            continue
+        unique = [n if n not in names[:i] else f"{n}__{i}" for i, n in enumerate(names)]
+        part = read_csv(
+            spark, group.files, schema=text_schema(unique), multiline=multiline, keep_empty=False
+        )
+        parts.append(
+            part.select(*[column(n) for n in required], F.col("_metadata.file_path").alias("source_file"))
+        )
+    if parts:
+        rows = reduce(DataFrame.unionByName, parts)
+    else:
+        rows = spark.createDataFrame([], text_schema([*required, "source_file"]))
+    rejected_df = spark.createDataFrame(rejected, "source_file string, missing array<string>")
+    return rows, rejected_df

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PLAYER_ROWS = "player_rows"
 COUNTRY_CONTINENTS = "country_continents"
@@ -18,6 +19,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_spread(
+    spark: SparkSession, folder: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    """Read table ``name`` spread over at least ``min_partitions`` partitions.
+
+    A file written as a few large row groups scans as a few tasks, which
+    leaves most cores idle for the text parsing that follows. Below the floor
+    (by default the cluster's default parallelism) rows are hash-partitioned
+    by their file and position in it: every row goes to its own place, so
+    copies of one row are spread too, and a retried task sends each row where
+    it went before, with no sort. A scan of a large table already has more
+    partitions and is left alone.
+    """
+    df = read_table(spark, folder, name)
+    floor = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= floor:
+        return df
+    return df.repartition(floor, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder every executor can reach: the session's ``spark.checkpoint.dir``.
 
