@@ -59,6 +59,9 @@ def utc_day(ts: str | Column) -> Column:
     )
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def value_periods(
     updates: DataFrame,
     keys: Sequence[str],
@@ -66,6 +69,7 @@ def value_periods(
     value: str = "salary",
     id_col: str = "update_id",
     effective: str = "updated_at",
+    bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """The period in which each update's value was in force.
 
@@ -73,16 +77,40 @@ def value_periods(
     equal to null), updates are ordered by ``(effective, id)``: ``valid_from``
     is the update's own time, ``valid_to`` the time of the next one, null for
     the last, and ``is_current`` marks the last.
+
+    The ordering runs in two levels so that one player with a huge history is
+    not ranked in one task. Updates are first ordered within windows of one
+    key and one time bucket (``bucket_micros``, an hour by default), which
+    gives the next update for all but the last update of each bucket. Those
+    last updates, one per key and bucket, are then ordered per key, and each
+    takes the first update time of the key's next non-empty bucket.
     """
     rows = dedupe_updates(updates.filter(column(value).isNotNull()), id_col)
-    by_key = Window.partitionBy(*[column(k) for k in keys]).orderBy(column(effective), column(id_col))
-    following = F.lead(column(effective)).over(by_key)
-    last = F.lead(column(id_col)).over(by_key).isNull()
-    return rows.select(
+    ts = column(effective)
+    bucket = F.floor(F.unix_micros(ts) / F.lit(bucket_micros))
+    key_cols = [column(k) for k in keys]
+    in_bucket = Window.partitionBy(*key_cols, F.col("_bucket")).orderBy(ts, column(id_col))
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
+        rows.withColumn("_bucket", bucket)
+        .withColumn("_next", F.lead(ts).over(in_bucket))
+        .withColumn("_has_next", F.lead(column(id_col)).over(in_bucket).isNotNull())
+        .withColumn("_first", F.first(ts).over(whole_bucket))
+    )
+    inner = ranked.filter("_has_next").select(
+        "*", F.col("_next").alias("valid_to"), F.lit(False).alias("is_current")
+    )
+    by_bucket = Window.partitionBy(*key_cols).orderBy(F.col("_bucket"))
+    edge = ranked.filter(~F.col("_has_next")).select(
+        "*",
+        F.lead("_first").over(by_bucket).alias("valid_to"),
+        F.lead("_bucket").over(by_bucket).isNull().alias("is_current"),
+    )
+    return inner.unionByName(edge).select(
         column(id_col),
-        *[column(k) for k in keys],
+        *key_cols,
         column(value),
-        column(effective).alias("valid_from"),
-        following.alias("valid_to"),
-        last.alias("is_current"),
+        ts.alias("valid_from"),
+        "valid_to",
+        "is_current",
     )
