@@ -308,3 +308,95 @@ LEGACY_TOP_COUNTRIES_SQL = _renamed(
     "nationality",
     "total_value",
 )
+
+
+# --- squad profiles ---------------------------------------------------------
+
+
+def club_nationality_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How international each squad is.
+
+    Per cleaned club (null club a group of its own): ``players`` rows,
+    ``nationalities`` distinct cleaned nationalities, ``top_nationality`` the
+    most frequent one (ties by nationality ascending) and ``top_share`` its
+    share of the club's rows. Counted per (club, nationality) first, so each
+    step combines on the map side.
+    """
+    per_pair = _cleaned(spark, folder).groupBy("club", "nationality").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min_by("nationality", F.struct((-F.col("n")).alias("m"), F.col("nationality")))
+    grouped = per_pair.groupBy("club").agg(
+        F.sum("n").alias("players"),
+        F.count(F.lit(1)).alias("nationalities"),
+        top.alias("top_nationality"),
+        F.max("n").alias("top_rows"),
+    )
+    return grouped.select(
+        "club",
+        "players",
+        "nationalities",
+        "top_nationality",
+        (F.col("top_rows") / F.col("players")).alias("top_share"),
+    )
+
+
+CLUB_NATIONALITY_MIX_SQL = f"""
+SELECT club, sum(n) AS players, count(*) AS nationalities,
+  arg_min(nationality, (-n, nationality)) AS top_nationality,
+  CAST(max(n) AS DOUBLE) / sum(n) AS top_share
+FROM (SELECT club, nationality, count(*) AS n FROM {CLEANED} GROUP BY club, nationality)
+GROUP BY club
+"""
+
+
+def value_to_salary_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club, market value per euro of weekly wage.
+
+    ``total_value`` and ``total_salary`` sum the readable amounts;
+    ``value_per_wage`` is their quotient, null when the wage total is null or
+    zero.
+    """
+    grouped = rp.group_measures(
+        _cleaned(spark, folder),
+        "club",
+        {"total_value": rp.total("value"), "total_salary": rp.total("salary")},
+    )
+    ratio = F.when(F.col("total_salary") != 0, F.col("total_value") / F.col("total_salary"))
+    return grouped.withColumn("value_per_wage", ratio)
+
+
+VALUE_TO_SALARY_RATIO_SQL = f"""
+SELECT club, total_value, total_salary,
+  CASE WHEN total_salary <> 0 THEN total_value / total_salary END AS value_per_wage
+FROM (
+  SELECT club, CAST(sum(value) AS DOUBLE) AS total_value, CAST(sum(salary) AS DOUBLE) AS total_salary
+  FROM {CLEANED} GROUP BY club
+)
+"""
+
+# Width of an age band in years.
+AGE_BAND_YEARS = 5
+
+
+def age_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per combined continent and five-year age band: rows, mean rating, total value.
+
+    ``age_band`` is the band's first year (20 covers 20 to 24), null for
+    rows without a readable age.
+    """
+    rows = _continents(spark, folder).withColumn(
+        "age_band", (F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("int")
+    )
+    return rows.groupBy("combined_continent", "age_band").agg(
+        F.count(F.lit(1)).alias("players"),
+        rp.mean("score").alias("avg_score"),
+        rp.total("value").alias("total_value"),
+    )
+
+
+AGE_BAND_SUMMARY_SQL = f"""
+SELECT {sql_combined('continent')} AS combined_continent,
+  CAST(floor(age / {AGE_BAND_YEARS}) * {AGE_BAND_YEARS} AS INTEGER) AS age_band,
+  count(*) AS players, CAST(avg(score) AS DOUBLE) AS avg_score,
+  CAST(sum(value) AS DOUBLE) AS total_value
+FROM {CLEANED} GROUP BY 1, 2
+"""
