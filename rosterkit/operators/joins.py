@@ -7,23 +7,56 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from rosterkit.functions.text import column
 
-# Largest number of rows a side may have to be broadcast to every executor.
+# Largest side that is broadcast to every executor: rows, and bytes of data.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def _value_bytes(name: str, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column(name)), F.lit(0))
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(column(name)))), F.lit(0))
+    return F.lit(16 if isinstance(kind, DecimalType) else 8)
 
-    The check runs a small job that stops counting after ``max_rows + 1``
-    rows, so a large input costs one partial scan, never a full one.
-    ``max_rows=None`` or ``0`` turns broadcasting off.
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of one row's values: text by length, nested values by their JSON
+    length, and 8 bytes (16 for decimals) for every other value."""
+    parts = [_value_bytes(f.name, f.dataType) for f in df.schema.fields]
+    return reduce(lambda a, b: a + b, parts, F.lit(0))
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
+
+    One small job counts the rows and sums their sizes, and stops after
+    ``max_rows + 1`` rows, so a large input costs one partial scan, never a
+    full one. ``max_rows=None`` or ``0`` turns broadcasting off.
     """
     if not max_rows:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    sized = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
+    )
+    found = sized.first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -64,3 +64,12 @@ def test_unmatched_values(spark):
 def test_repeated_keys(spark):
     got = lk.repeated_keys(spark.createDataFrame(LOOKUP_ROWS, LOOKUP))
     assert [tuple(r) for r in got.collect()] == [("Congo", 3, 2)]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from rosterkit.operators.joins import fits_broadcast
+
+    small = spark.createDataFrame([("x" * 10, 1)] * 100, "s string, n int")
+    assert fits_broadcast(small, 100) and not fits_broadcast(small, 99)
+    assert fits_broadcast(small, 1000, max_bytes=1800) and not fits_broadcast(small, 1000, max_bytes=1700)
+    assert not fits_broadcast(small, 0)
