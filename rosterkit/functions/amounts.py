@@ -53,8 +53,8 @@ def parse_amount(c: str | Column) -> Column:
 def parse_legacy_amount(c: str | Column) -> Column:
     """Read an amount after deleting everything but ASCII letters and digits.
 
-    This is how the original reporting job read money, so its reports can be
-    reproduced: ``€95.5M`` is 955000000 and ``-€3K`` is 3000.
+    This legacy reading drops points and signs, so ``€95.5M`` is 955000000
+    and ``-€3K`` is 3000; it reproduces figures of reports made that way.
     """
     return _scaled(F.regexp_replace(column(c), NON_ALNUM, ""), LEGACY_AMOUNT_SHAPE)
 

@@ -234,7 +234,7 @@ def ingest_player_files(
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL of the results (DuckDB) -------------------------------------------------
 
 
 def _sql_reports(reports: Sequence[Report]) -> str:

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB."""
+"""Every query that has SQL of its result returns the same rows as DuckDB."""
 
 import pytest
 
