@@ -113,15 +113,14 @@ def write_csv(
     With ``single_file`` exactly one data file is written: the rows are
     gathered into one partition after all upstream work has run in parallel,
     sorted by ``order_by`` if given, and an empty input gives a file holding
-    only the header. Otherwise Spark writes one file per partition, after
-    adaptive execution has balanced them.
+    only the header. Otherwise every partition of ``df`` is written as one
+    file as it stands, with no extra shuffle: scans and adaptive shuffles
+    already give partitions of a sensible size.
     """
     if single_file:
         df = df.repartition(1)
         if order_by:
             df = df.sortWithinPartitions(*[column(c) for c in order_by])
-    else:
-        df = df.hint("rebalance")
     df.write.mode("overwrite").options(**CSV_WRITE).options(**options).csv(path)
 
 
