@@ -23,6 +23,8 @@ from rosterkit.operators.lookup import enrich_players
 from rosterkit.operators.merge import upsert
 from rosterkit.operators.reports import Report, report_rows
 from rosterkit.plans import base
+from rosterkit.plans.base import ENRICHED_PLAYERS_SQL, sql_cleaned, sql_combined
+from rosterkit.plans.merging import UPSERT_MERGE_NULL_SAFE_SQL
 from rosterkit.sources.csv import (
     read_csv,
     read_csv_by_header,
@@ -222,10 +224,12 @@ def ingest_player_files(
     tagged = spark.read.parquet(f"{staging}/tagged")
 
     out = output.rstrip("/")
-    clean_table(tagged.filter(F.col("reason").isNull()).select(*required), continent=None) \
-        .write.mode("overwrite").parquet(f"{out}/cleaned")
-    tagged.filter(F.col("reason").isNotNull()).select(*required, "reason", "source_file") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    complete = tagged.filter(F.col("reason").isNull()).select(*required)
+    clean_table(complete, continent=None).write.mode("overwrite").parquet(f"{out}/cleaned")
+    incomplete = tagged.filter(F.col("reason").isNotNull())
+    incomplete.select(*required, "reason", "source_file").write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
     return IngestResult(
         spark.read.parquet(f"{out}/cleaned"),
@@ -238,9 +242,6 @@ def ingest_player_files(
 
 
 def _sql_reports(reports: Sequence[Report]) -> str:
-    from rosterkit.plans.base import sql_cleaned, sql_combined
-    from rosterkit.plans.merging import UPSERT_MERGE_NULL_SAFE_SQL
-
     keys = {
         "nationality": "nationality",
         "club": "club",
@@ -269,17 +270,5 @@ PLAYER_REPORT_JOB_SQL = _sql_reports(VALUE_REPORTS)
 PLAYER_REPORT_JOB_SALARY_SQL = _sql_reports(SALARY_REPORTS)
 
 
-def _sql_export() -> str:
-    from rosterkit.plans.base import ENRICHED_PLAYERS_SQL
-
-    return ENRICHED_PLAYERS_SQL
-
-
-def _sql_merge() -> str:
-    from rosterkit.plans.merging import UPSERT_MERGE_NULL_SAFE_SQL
-
-    return UPSERT_MERGE_NULL_SAFE_SQL
-
-
-CONTINENT_EXPORT_JOB_SQL = _sql_export()
-SALARY_MERGE_JOB_SQL = _sql_merge()
+CONTINENT_EXPORT_JOB_SQL = ENRICHED_PLAYERS_SQL
+SALARY_MERGE_JOB_SQL = UPSERT_MERGE_NULL_SAFE_SQL

@@ -6,13 +6,19 @@ player rows count each time. Text keys order by Unicode code point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.amounts import parse_legacy_amount
 from rosterkit.operators import reports as rp
 from rosterkit.plans import base
-from rosterkit.plans.base import CLEANED_PLAYERS_SQL, ENRICHED_PLAYERS_SQL, sql_cleaned, sql_combined, sql_legacy_amount
+from rosterkit.plans.base import (
+    CLEANED_PLAYERS_SQL,
+    ENRICHED_PLAYERS_SQL,
+    sql_cleaned,
+    sql_combined,
+    sql_legacy_amount,
+)
 
 # Relative error of the quantile sketches: 1/1000 of a group's size in rank.
 QUANTILE_ACCURACY = 1000
@@ -207,7 +213,9 @@ def approx_median_salary_by_club(spark: SparkSession, folder: str) -> DataFrame:
 # --- top-k reports ----------------------------------------------------------
 
 
-def _group_top(spark: SparkSession, folder: str, by: str, name: str, measure, k: int) -> DataFrame:
+def _group_top(
+    spark: SparkSession, folder: str, by: str, name: str, measure: Column, k: int
+) -> DataFrame:
     source = _continents(spark, folder) if by == "combined_continent" else _cleaned(spark, folder)
     return rp.group_top_k(source, by, name, measure, k)
 

@@ -16,7 +16,13 @@ from rosterkit.operators.updates import utc_day
 from rosterkit.streaming.sinks import BATCH, foreach_batch_writer, latest_rows, read_batches
 
 
-def _start(frame: DataFrame, changes: str, checkpoint: str, available_now: bool, processing_time):
+def _start(
+    frame: DataFrame,
+    changes: str,
+    checkpoint: str,
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode("update")
         .foreachBatch(foreach_batch_writer(changes))
