@@ -2,10 +2,10 @@
 
 import pytest
 
-from rosterkit.plans import cleaning, feeds, jobs, lookups, merging, reports
+from rosterkit.plans import cleaning, feeds, jobs, lookups, merging, reports, views
 from tests.helpers import assert_matches_sql
 
-MODULES = (cleaning, lookups, merging, feeds, reports, jobs)
+MODULES = (cleaning, lookups, merging, feeds, reports, jobs, views)
 CASES = [
     (m, attr[: -len("_SQL")].lower())
     for m in MODULES
@@ -24,3 +24,9 @@ def test_query_matches_sql(spark, data_root, scale, module, name):
     folder = f"{data_root}/{scale}"
     df = getattr(module, name)(spark, folder)
     assert_matches_sql(df, getattr(module, name.upper() + "_SQL"), folder)
+
+
+def test_view_query_plans_like_the_dataframe_query(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    sql_plan = views.top_countries_sql(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in sql_plan and "BroadcastHashJoin" in sql_plan
