@@ -89,6 +89,7 @@ def rows_without_partner(
     *,
     null_safe: bool = False,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``keys`` equal those of no row of ``other``.
 
@@ -96,11 +97,14 @@ def rows_without_partner(
     of one row, however many, cost one row per task. When ``df`` is small
     enough to broadcast, ``other`` is not shuffled at all: its rows are
     semi-joined against the broadcast keys of ``df``, which leaves at most one
-    row per key of ``df`` to deduplicate.
+    row per key of ``df`` to deduplicate. ``small`` passes on a size check
+    already made for ``df``, so it is not counted again.
     """
     tag = "__other_"
     tagged = [tag + k for k in keys]
-    if fits_broadcast(df, broadcast_rows):
+    if small is None:
+        small = fits_broadcast(df, broadcast_rows)
+    if small:
         wanted = prefixed(df.select(*select_columns(keys)).distinct(), tag)
         found = (
             other.select(*select_columns(keys))
