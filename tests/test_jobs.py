@@ -117,3 +117,29 @@ def test_ingest_player_files(spark, scratch):
     assert reasons == [("Bo", "missing_nationality"), "missing_name", "missing_name"]
     (bad,) = result.rejected_files.collect()
     assert bad.source_file.endswith("c.csv") and bad.missing == ["salary"]
+
+
+def test_report_job_rerun_after_cancelled_run(spark, folder, scratch):
+    import threading
+    import time
+
+    expected_rows = sorted(map(tuple, run(spark, folder, os.path.join(scratch, "clean")).collect()), key=str)
+    expected = snapshot(spark, os.path.join(scratch, "clean"))
+
+    out = os.path.join(scratch, "cancelled")
+    failures = []
+
+    def first_run():
+        try:
+            run(spark, folder, out)
+        except Exception as exc:
+            failures.append(exc)
+
+    worker = threading.Thread(target=first_run)
+    worker.start()
+    time.sleep(2.5)
+    spark.sparkContext.cancelAllJobs()
+    worker.join()
+    again = sorted(map(tuple, run(spark, folder, out).collect()), key=str)
+    assert again == expected_rows
+    assert snapshot(spark, out) == expected
