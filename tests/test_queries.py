@@ -30,3 +30,22 @@ def test_view_query_plans_like_the_dataframe_query(spark, data_root):
     folder = f"{data_root}/sf0.001"
     sql_plan = views.top_countries_sql(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in sql_plan and "BroadcastHashJoin" in sql_plan
+
+
+PLAN_CASES = [(m, n) for m, n in CASES if m is not jobs and n != "incremental_salary_merge"]
+
+
+@pytest.mark.parametrize("module, name", PLAN_CASES, ids=[n for _, n in PLAN_CASES])
+def test_plans_stay_in_the_jvm(spark, data_root, module, name):
+    df = getattr(module, name)(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for python_step in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_step not in plan
+
+
+def test_small_scans_are_spread_over_all_cores(spark, data_root):
+    from rosterkit.plans import base
+
+    players = base.player_rows(spark, f"{data_root}/sf0.01")
+    assert players.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert players.count() == spark.read.parquet(f"{data_root}/sf0.01/player_rows.parquet").count()
