@@ -20,7 +20,7 @@ from rosterkit.functions.codes import strip_apostrophes
 from rosterkit.functions.text import blank_to_null
 from rosterkit.operators.cleanse import PLAYER_COLUMNS, PLAYER_KEYS, clean_table
 from rosterkit.operators.lookup import enrich_players
-from rosterkit.operators.merge import upsert
+from rosterkit.operators.merge import staged_upsert, upsert
 from rosterkit.operators.reports import Report, report_rows
 from rosterkit.plans import base
 from rosterkit.plans.base import ENRICHED_PLAYERS_SQL, sql_cleaned, sql_combined
@@ -77,15 +77,21 @@ def export_by_continent(players: DataFrame, lookup: DataFrame, output: str) -> N
     write_partitioned_csv(enrich_players(players, lookup), output, "continent")
 
 
-def merged_players(players: DataFrame, lookup: DataFrame, updates: DataFrame) -> DataFrame:
-    """Enriched players with the salary updates merged in, null keys equal."""
+def merged_players(
+    players: DataFrame, lookup: DataFrame, updates: DataFrame, staging: str | None = None
+) -> DataFrame:
+    """Enriched players with the salary updates merged in, null keys equal.
+
+    With ``staging`` the merge is stored there as Parquet while it is
+    computed (:func:`staged_upsert`), so the player table is read once and
+    the result is read back from the stored parts.
+    """
     keyed = updates.withColumn("continent", strip_apostrophes("continent"))
-    return upsert(
-        enrich_players(players, lookup),
-        keyed.select(*PLAYER_KEYS, "salary"),
-        PLAYER_KEYS,
-        null_safe=True,
-    )
+    enriched = enrich_players(players, lookup)
+    values = keyed.select(*PLAYER_KEYS, "salary")
+    if staging is not None:
+        return staged_upsert(enriched, values, PLAYER_KEYS, staging, null_safe=True)
+    return upsert(enriched, values, PLAYER_KEYS, null_safe=True)
 
 
 def run_report_job(
@@ -107,8 +113,9 @@ def run_report_job(
 
     Returns ``(report, rank, key, measure)``, one row per report row. The
     merged table and the report rows are staged as Parquet in ``staging``
-    (by default a folder of the shared work folder fixed by ``output``), so
-    the full outer join runs once although two outputs read it.
+    (by default a folder of the shared work folder fixed by ``output``): the
+    merge is stored while it is computed, reading the player table once, and
+    both the merged export and the reports read it from there.
     """
     spark = players.sparkSession
     outputs = JobOutputs(output.rstrip("/"))
@@ -116,8 +123,7 @@ def run_report_job(
 
     export_by_continent(players, lookup, outputs.players_by_continent)
 
-    merged_players(players, lookup, updates).write.mode("overwrite").parquet(f"{staging}/merged")
-    merged = spark.read.parquet(f"{staging}/merged")
+    merged = merged_players(players, lookup, updates, staging=f"{staging}/merged")
     write_csv(merged, outputs.merged_players, single_file=False)
 
     rows = report_rows(clean_table(merged), reports)
@@ -178,6 +184,7 @@ def salary_merge_job(spark: SparkSession, folder: str) -> DataFrame:
         base.player_rows(spark, folder),
         base.country_continents(spark, folder),
         base.salary_updates(spark, folder),
+        staging=f"{staging_folder(spark, out)}/merged",
     )
     write_csv(merged, out, single_file=False)
     return read_csv(spark, out, schema=text_schema(MERGED_COLUMNS))
