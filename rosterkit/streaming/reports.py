@@ -25,7 +25,7 @@ def _start(
 ) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(foreach_batch_writer(changes))
+        .foreachBatch(foreach_batch_writer(changes, files=1))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
