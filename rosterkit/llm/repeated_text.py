@@ -103,7 +103,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = utf8(batch.column(1))
         raw, rows = data.tobytes(), []
         for d, (doc_id, runs) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-            for r in runs:
+            for r in runs or ():
                 if r["gram"] is not None:
                     begin = int(offsets[d]) + r["start"]
                     text = raw[begin : begin + r["count"] + LENGTH - 1]
@@ -200,10 +200,10 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     known = stored(
         rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "place", "gram")).alias("runs"))
     )
-    opened = known.filter(F.exists("runs", lambda r: r["gram"].isNotNull()))
+    # Read twice below in one form, so that Spark deals the texts out once.
+    matched = texts.join(known, "doc_id", "left").select("doc_id", "text", "runs")
     more = (
-        texts.join(opened, "doc_id")
-        .mapInArrow(_cut, BYTES)
+        matched.mapInArrow(_cut, BYTES)
         .repartition("gram")
         .mapInArrow(_compare, "doc_id long, start int, count int")
         .groupBy("doc_id")
@@ -214,11 +214,8 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         lambda r: F.struct(r["start"].alias("start"), r["count"].alias("count")),
     )
     none = F.array().cast("array<struct<start:int,count:int>>")
-    return (
-        texts.join(known, "doc_id", "left")
-        .join(more, "doc_id", "left")
-        .select("doc_id", "text", F.concat(F.coalesce(closed, none), F.coalesce("more", none)).alias("repeats"))
-    )
+    repeats = F.concat(F.coalesce(closed, none), F.coalesce("more", none))
+    return matched.join(more, "doc_id", "left").select("doc_id", "text", repeats.alias("repeats"))
 
 
 def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
