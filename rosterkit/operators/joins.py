@@ -22,6 +22,8 @@ from rosterkit.functions.text import column
 # Largest side that is broadcast to every executor: rows, and bytes of data.
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark gives tables that it knows nothing about a size beyond any real one.
+NO_ESTIMATE = 1 << 60
 
 
 def _value_bytes(name: str, kind: DataType) -> Column:
@@ -39,6 +41,11 @@ def _row_bytes(df: DataFrame) -> Column:
     return reduce(lambda a, b: a + b, parts, F.lit(0))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``, from its plan; runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(
     df: DataFrame,
     max_rows: int | None = DEFAULT_BROADCAST_ROWS,
@@ -46,16 +53,18 @@ def fits_broadcast(
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``.
 
-    One small job counts the rows and sums their sizes, and stops after
-    ``max_rows + 1`` rows, so a large input costs one partial scan, never a
-    full one. ``max_rows=None`` or ``0`` turns broadcasting off.
+    A table whose plan is estimated above ``max_bytes`` is turned down without
+    a job. Only a small one, or one made in the session and so without an
+    estimate, is counted, whole, by one aggregation that every
+    task combines before it sends anything. Pass the table as it was read, not
+    an aggregate that would be computed twice. ``max_rows=None`` or ``0`` turns
+    broadcasting off.
     """
-    if not max_rows:
+    if not max_rows or max_bytes < estimated_bytes(df) < NO_ESTIMATE:
         return False
-    sized = df.limit(max_rows + 1).agg(
+    found = df.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
-    )
-    found = sized.first()
+    ).first()
     return found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes
 
 

@@ -36,13 +36,15 @@ def late_updates(
     """Updates that arrived more than ``delay_hours`` after taking effect.
 
     Each update id once; ``delay_hours`` in the output is the delay as a
-    fraction of hours. The comparison is on whole microseconds.
+    fraction of hours. The comparison is on whole microseconds. Copies of an
+    update are equal, so the few late rows are found first and only they are
+    shuffled to drop copies.
     """
     limit = int(round(delay_hours * MICROS_PER_HOUR))
     delay = delay_micros(received, effective)
+    late = updates.select(id_col, effective, received).filter(delay > F.lit(limit))
     return (
-        dedupe_updates(updates.select(id_col, effective, received), id_col)
-        .filter(delay > F.lit(limit))
+        dedupe_updates(late, id_col)
         .select(
             column(id_col),
             column(effective),

@@ -6,7 +6,7 @@ player rows count each time. Text keys order by Unicode code point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.amounts import parse_legacy_amount
@@ -198,15 +198,27 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_median_salary_by_club(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median salary and exact row count of every club."""
-    rows = _cleaned(spark, folder).withColumn("salary", F.col("salary").cast("double"))
-    return rp.group_measures(
-        rows,
-        "club",
-        {
-            "median_salary": F.percentile_approx("salary", 0.5, QUANTILE_ACCURACY),
-            "players": F.count(F.lit(1)),
-        },
+    """Median salary and row count of every club.
+
+    Equal salaries are counted before anything is ranked, so a club costs one
+    row per distinct salary, however many players it has. The median is the
+    smallest salary that at least half of the club's known salaries do not
+    exceed; a club without known salaries has a null median.
+    """
+    counts = (
+        _cleaned(spark, folder)
+        .groupBy("club", F.col("salary").cast("double").alias("salary"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("known", F.when(F.col("salary").isNotNull(), F.col("rows")).otherwise(0))
+    )
+    club = Window.partitionBy("club")
+    upto = club.orderBy(F.asc_nulls_last("salary")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("known").over(upto)).withColumn(
+        "all_known", F.sum("known").over(club)
+    )
+    middle = F.when(2 * F.col("upto") >= F.col("all_known"), F.col("salary"))
+    return ranked.groupBy("club").agg(
+        F.min(middle).alias("median_salary"), F.sum("rows").alias("players")
     )
 
 

@@ -22,21 +22,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_spread(
     spark: SparkSession, folder: str, name: str, min_partitions: int | None = None
 ) -> DataFrame:
-    """Read table ``name`` spread over at least ``min_partitions`` partitions.
-
-    A file written as a few large row groups scans as a few tasks, which
-    leaves most cores idle for the text parsing that follows. Below the floor
-    (by default the cluster's default parallelism) rows are hash-partitioned
-    by their file and position in it: every row goes to its own place, so
-    copies of one row are spread too, and a retried task sends each row where
-    it went before, with no sort. A scan of a large table already has more
-    partitions and is left alone.
+    """Read table ``name``, spread over at least ``min_partitions`` if given.
+
+    A small file written as a few large row groups scans as a few tasks, which
+    leaves most cores idle for text parsing. Callers who know that a table is
+    small can ask for more: rows are then hash-partitioned by their file and
+    position in it, so a retried task sends each row where it went before.
+    Without ``min_partitions`` the scan is never shuffled.
     """
     df = read_table(spark, folder, name)
-    floor = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= floor:
+    if not min_partitions or df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(floor, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.repartition(min_partitions, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
 def shared_folder(spark: SparkSession) -> str:

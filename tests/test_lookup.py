@@ -69,7 +69,16 @@ def test_repeated_keys(spark):
 def test_broadcast_check_bounds_rows_and_bytes(spark):
     from rosterkit.operators.joins import fits_broadcast
 
-    small = spark.createDataFrame([("x" * 10, 1)] * 100, "s string, n int")
+    small = spark.range(100).selectExpr("repeat('x', 10) AS s", "1 AS n")
     assert fits_broadcast(small, 100) and not fits_broadcast(small, 99)
     assert fits_broadcast(small, 1000, max_bytes=1800) and not fits_broadcast(small, 1000, max_bytes=1700)
     assert not fits_broadcast(small, 0)
+
+
+def test_broadcast_check_of_a_large_table_runs_no_job(spark):
+    from rosterkit.operators.joins import fits_broadcast
+
+    spark.sparkContext.setJobGroup("size-check", "size check")
+    assert not fits_broadcast(spark.range(10**12))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("size-check")
+    spark.sparkContext.setJobGroup("other", "other")
