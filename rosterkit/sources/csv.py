@@ -9,6 +9,7 @@ quote and escape characters. Every column of a CSV read with a header is text.
 from __future__ import annotations
 
 import csv as pycsv
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -166,26 +167,37 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 
 def first_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """The first line of every file under ``path``: ``(source_file, line)``.
+    """The first line that is not blank of every file under ``path``.
 
+    Returns ``(source_file, line)``; ``line`` is null for a file without any.
     Files are scanned as plain text, which is much cheaper than parsing them,
-    and the first line of a file is the earliest line of its first split.
+    and the line is looked for in the first split of each file. Spark skips
+    files of no bytes, so those come from the listing of the files.
     """
+    text = spark.read.text(path)
     lines = (
-        spark.read.text(path)
-        .select(
+        text.select(
             "value",
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("_split_start"),
             F.monotonically_increasing_id().alias("_line_id"),
         )
-        .filter(F.col("_split_start") == 0)
+        .filter((F.col("_split_start") == 0) & (F.length("value") > 0))
+        .groupBy("source_file")
+        .agg(F.min_by("value", "_line_id").alias("line"))
     )
-    return lines.groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line"))
+    # The listing writes local files as file:///a, the column as file:/a.
+    listed = [(re.sub("^file:/+", "file:/", f),) for f in text.inputFiles()]
+    return spark.createDataFrame(listed, "source_file string").join(lines, "source_file", "left")
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 def _header_names(line: str) -> list[str]:
-    names = next(pycsv.reader([line.lstrip("\ufeff")], quotechar='"', doublequote=True))
+    names = next(pycsv.reader([line.lstrip("\ufeff")], quotechar='"', doublequote=True), [])
     return [n.strip("\r") for n in names]
 
 
@@ -198,41 +210,47 @@ def read_csv_by_header(
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV files whose headers may order their columns differently.
 
-    Every file is matched to ``required`` by the names in its own first line,
-    and every value is text. A file whose header lacks a required name is
-    rejected whole. Returns ``(rows, rejected_files)``: ``rows`` has the
-    required columns and ``source_file``; ``rejected_files`` has
-    ``source_file`` and ``missing``, the absent names.
-
-    The first lines are found by one text scan and grouped by header. Only
-    the distinct headers, each with its list of files, reach the driver, so
-    what the driver holds grows with the number of files and header layouts,
-    never with rows. Each group of files is then read by Spark's CSV reader
-    with its own column order, and the groups are combined.
+    Every file is matched to ``required`` by the names in its own first line
+    that is not blank, and every value is text. A file whose header lacks a
+    required name is rejected whole, and so is an empty file. Returns
+    ``(rows, rejected_files)``: ``rows`` has the required columns and
+    ``source_file``; ``rejected_files`` has ``source_file`` and ``missing``,
+    the absent names.
+
+    The headers are found by one text scan. Each header layout is then read by
+    Spark's CSV reader with its own column order from ``path`` itself, limited
+    to its files by a filter that Spark applies to the listing. The most
+    common layout is the one that takes all files but those of the others.
     """
-    groups = (
-        first_lines(spark, path)
-        .groupBy("line")
-        .agg(F.sort_array(F.collect_list("source_file")).alias("files"))
-        .collect()
-    )
-    parts, rejected = [], []
-    for group in sorted(groups, key=lambda g: g.line or ""):
-        names = _header_names(group.line or "")
-        missing = [n for n in required if n not in names]
-        if missing:
-            rejected += [(f, missing) for f in group.files]
-            continue
-        unique = [n if n not in names[:i] else f"{n}__{i}" for i, n in enumerate(names)]
-        part = read_csv(
-            spark, group.files, schema=text_schema(unique), multiline=multiline, keep_empty=False
-        )
-        parts.append(
-            part.select(*[column(n) for n in required], F.col("_metadata.file_path").alias("source_file"))
-        )
+    headers = first_lines(spark, path).persist()
+    try:
+        layouts = headers.groupBy("line").count().orderBy(F.desc("count"), "line").collect()
+        names = {r["line"]: _header_names(r["line"] or "") for r in layouts}
+        missing = {line: [n for n in required if n not in found] for line, found in names.items()}
+        accepted = [line for line in names if not missing[line]]
+        others = headers
+        if accepted:
+            others = headers.filter(~F.col("line").eqNullSafe(accepted[0]))
+        files: dict[str | None, list[str]] = {}
+        for r in others.collect():
+            files.setdefault(r["line"], []).append(r["source_file"])
+    finally:
+        headers.unpersist()
+
+    source = F.col("_metadata.file_path")
+    parts = []
+    for line in accepted:
+        found = names[line]
+        unique = [n if n not in found[:i] else f"{n}__{i}" for i, n in enumerate(found)]
+        part = read_csv(spark, path, schema=text_schema(unique), multiline=multiline, keep_empty=False)
+        if line in files:
+            part = part.filter(source.isin(files[line]))
+        elif files:
+            part = part.filter(~source.isin([f for some in files.values() for f in some]))
+        parts.append(part.select(*[column(n) for n in required], source.alias("source_file")))
     if parts:
         rows = reduce(DataFrame.unionByName, parts)
     else:
         rows = spark.createDataFrame([], text_schema([*required, "source_file"]))
-    rejected_df = spark.createDataFrame(rejected, "source_file string, missing array<string>")
-    return rows, rejected_df
+    rejected = [(f, missing[line]) for line, some in files.items() if missing[line] for f in some]
+    return rows, spark.createDataFrame(rejected, "source_file string, missing array<string>")

@@ -56,7 +56,8 @@ def start_nationality_totals(
 
 def current_top_countries(spark: SparkSession, changes: str, k: int = 3) -> DataFrame:
     """The ``k`` nationalities with the largest total value over all rows so far."""
-    log = read_batches(spark, changes).select("nationality", "total_value", BATCH)
+    schema = f"nationality string, total_value decimal(30,2), {BATCH} long"
+    log = read_batches(spark, changes, schema)
     current = latest_rows(log, ["nationality"]).withColumn(
         "total_value", F.col("total_value").cast(DoubleType())
     )
@@ -77,7 +78,8 @@ def start_update_counts_by_day(
     Redeliveries are dropped by update id within the watermark, which trails
     the newest ``updated_at`` by ``allowed_lateness``; day groups older than
     the watermark are final and leave the state store. Every batch appends
-    the groups it changed to ``changes``.
+    the groups it changed to ``changes``. Updates later than the watermark are
+    not counted; :func:`updates_too_late` says how many there were.
     """
     rows = (
         updates.withColumn("continent", strip_apostrophes("continent"))
@@ -94,9 +96,24 @@ def start_update_counts_by_day(
     return _start(out, changes, checkpoint, available_now, processing_time)
 
 
+def updates_too_late(query: StreamingQuery) -> int:
+    """How many updates came after the watermark had passed them, and were left out.
+
+    The number covers the batches whose progress the session still holds
+    (``spark.sql.streaming.numRecentProgressUpdates``, 100 by default).
+    """
+    return sum(
+        operator["numRowsDroppedByWatermark"]
+        for progress in query.recentProgress
+        for operator in progress["stateOperators"]
+        if operator["operatorName"] == "dedupeWithinWatermark"
+    )
+
+
 def current_update_counts(spark: SparkSession, changes: str) -> DataFrame:
     """Per day and continent, the counts as of the last finished batch."""
-    log = read_batches(spark, changes).select("day", "continent", "updates", "total_salary", BATCH)
+    schema = f"day date, continent string, updates long, total_salary decimal(30,2), {BATCH} long"
+    log = read_batches(spark, changes, schema)
     return latest_rows(log, ["day", "continent"]).select(
         "day", "continent", "updates", F.col("total_salary").cast(DoubleType()).alias("total_salary")
     )

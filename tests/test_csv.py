@@ -121,6 +121,22 @@ def test_read_by_header(spark, scratch):
     assert os.path.basename(bad.source_file) == "c.csv" and bad.missing == ["club"]
 
 
+def test_read_by_header_of_odd_files(spark, scratch):
+    root = os.path.join(scratch, "with space", "pct%27x")
+    os.makedirs(root)
+    # Made-up files for the test: a pattern in a name, a blank first line, an empty file.
+    for name, text in [("a[1].csv", "name,club\nAnn,X\n"), ("b.csv", "\nclub,name\nY,Bo\n"),
+                       ("c.csv", "name,club\nCy,Z\n"), ("empty.csv", ""), ("blank.csv", "\n\n")]:
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows, rejected = c.read_csv_by_header(spark, root, ["name", "club"])
+    assert sorted((r.name, r.club) for r in rows.collect()) == [("Ann", "X"), ("Bo", "Y"), ("Cy", "Z")]
+    assert sorted((os.path.basename(r.source_file), r.missing) for r in rejected.collect()) == [
+        ("blank.csv", ["name", "club"]), ("empty.csv", ["name", "club"])]
+    one, _ = c.read_csv_by_header(spark, c.literal_path(os.path.join(root, "a[1].csv")), ["club"])
+    assert [r.club for r in one.collect()] == ["X"]
+
+
 def test_text_schema():
     assert c.text_schema(["a", "b"]).simpleString() == "struct<a:string,b:string>"
 

@@ -12,13 +12,21 @@ from rosterkit.operators.reports import group_top_k, total
 from rosterkit.operators.updates import utc_day
 from rosterkit.sources.csv import read_csv, text_schema
 from rosterkit.streaming.export import start_continent_export
-from rosterkit.streaming.ingest import IngestPaths, read_cleaned, read_quarantine, start_player_ingest
+from rosterkit.streaming.ingest import (
+    IngestPaths,
+    read_cleaned,
+    read_quarantine,
+    read_rejected_files,
+    start_player_file_ingest,
+    start_player_ingest,
+)
 from rosterkit.streaming.merge import current_salary_table, start_salary_upsert
 from rosterkit.streaming.reports import (
     current_top_countries,
     current_update_counts,
     start_nationality_totals,
     start_update_counts_by_day,
+    updates_too_late,
 )
 
 PLAYERS = text_schema(PLAYER_COLUMNS)
@@ -78,6 +86,32 @@ def test_ingest_resumes_without_loss_or_doubles(spark, scratch):
     assert reasons == ["missing_name", "missing_name", "missing_nationality"]
 
 
+def test_files_are_read_by_their_own_header(spark, scratch):
+    landing = os.path.join(scratch, "landing 100%")
+    os.makedirs(landing)
+    paths = IngestPaths(os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+
+    def write(name, text):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    # Made-up player files for the test: reordered columns, and one without a salary.
+    write("a.csv", "name,age,nationality,score,club,value,salary\nAnn,20,Bastan,70,X,€1M,€1K\n,1,Bastan,1,X,€1,€1\n")
+    write("b[2].csv", "salary,value,club,score,nationality,age,name\n€2K,€21,Y,71,Velstan,21,Bo\n")
+    start_player_file_ingest(spark, landing, paths, files_per_batch=1).awaitTermination()
+    write("c.csv", "name,age,nationality,score,club,value\nCy,22,Congo,72,Z,€3\n")
+    write("d.csv", "club,name,age,nationality,score,value,salary\nW,Di,23,Congo,73,€4,\n")
+    start_player_file_ingest(spark, landing, paths).awaitTermination()
+    start_player_file_ingest(spark, landing, paths).awaitTermination()
+    got = sorted((r.name, r.age, r.nationality, r.score, r.club, float(r.value), r.salary and float(r.salary))
+                 for r in read_cleaned(spark, paths, PLAYERS).collect())
+    assert got == [("ann", 20, "bastan", 70, "x", 1e6, 1e3), ("bo", 21, "velstan", 71, "y", 21.0, 2e3),
+                   ("di", 23, "congo", 73, "w", 4.0, None)]
+    assert [r.reason for r in read_quarantine(spark, paths, PLAYERS).collect()] == ["missing_name"]
+    (bad,) = read_rejected_files(spark, paths).collect()
+    assert os.path.basename(bad.source_file) == "c.csv" and bad.missing == ["salary"]
+
+
 UPDATES = ("update_id long, name string, age string, nationality string, score string, club string, "
            "value string, continent string, salary string, updated_at timestamp, received_at timestamp")
 T0 = datetime(2026, 6, 1)
@@ -162,6 +196,24 @@ def test_update_counts_by_day(spark, scratch):
     assert got == sorted((d, c, n, sums.get((d, c))) for (d, c), n in exact.items())
 
 
+def test_updates_beyond_the_allowed_lateness_are_reported(spark, scratch):
+    landing = os.path.join(scratch, "updates")
+    out, checkpoint = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    rows = [update(1, "A", "€5K", 40, 40), update(2, "B", "€5K", 41, 41), update(3, "C", "€5K", 10, 42)]
+    land(spark, rows, UPDATES, landing, per_file=1)
+    schema = spark.createDataFrame([], UPDATES).schema
+    query = start_update_counts_by_day(stream_of(spark, schema, landing), out, checkpoint)
+    query.awaitTermination()
+    assert updates_too_late(query) == 1
+    assert sum(r.updates for r in current_update_counts(spark, out).collect()) == 2
+
+
+def test_reports_before_the_first_row(spark, scratch):
+    os.makedirs(os.path.join(scratch, "nothing"))
+    assert current_top_countries(spark, os.path.join(scratch, "nothing")).count() == 0
+    assert current_update_counts(spark, os.path.join(scratch, "nothing")).count() == 0
+
+
 def test_top_countries_stream_equals_batch(spark, scratch):
     landing = os.path.join(scratch, "players")
     out, checkpoint = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
