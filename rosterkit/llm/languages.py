@@ -138,14 +138,22 @@ def train_on(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | N
     """Train on a piece of up to ``most`` texts per ``lang``, chosen by a hash.
 
     Rows without text or language are left out; without any other there is no
-    network. The pieces lie anywhere in their texts.
+    network. The pieces lie anywhere in their texts. The texts of the smallest
+    hashes are chosen. Texts are counted per language first, so that only those
+    of hashes small enough to matter are ranked, however common a language is.
     """
     chosen = F.xxhash64("doc_id")
     place = F.pmod(chosen, F.greatest(F.length("text") - PIECE_CHARS, F.lit(1))).cast("int") + 1
     piece = F.substring(F.col("text"), place, F.lit(PIECE_CHARS))
     ranked = Window.partitionBy("lang").orderBy("chosen", "doc_id")
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # One row per language, as many as the network has outputs.
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    # Hashes are spread evenly, so about four times as many as needed pass.
+    small = (chosen / F.lit(2.0**64) + 0.5) * F.col("texts") < 4 * most
     sample = (
-        docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.join(F.broadcast(counts), "lang")
+        .filter(small)
         .select("doc_id", "lang", chosen.alias("chosen"), piece.alias("text"))
         .withColumn("rank", F.row_number().over(ranked))
         .filter(F.col("rank") <= most)
