@@ -20,7 +20,7 @@ from rosterkit.sources.tables import (
 
 
 def player_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw player rows, spread over all cores when the file has few row groups."""
+    """The raw player rows."""
     return read_spread(spark, folder, PLAYER_ROWS).select(*PLAYER_COLUMNS)
 
 
@@ -29,7 +29,7 @@ def country_continents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The salary update feed, spread over all cores when the file has few row groups."""
+    """The salary update feed."""
     return read_spread(spark, folder, SALARY_UPDATES)
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("player_rows", "country_continents", "salary_updates")
+TABLES = ("player_rows", "country_continents", "salary_updates", "player_deliveries")
 
 
 def norm(v):

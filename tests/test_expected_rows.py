@@ -3,7 +3,7 @@
 import datetime
 
 from rosterkit.operators.updates import late_updates
-from rosterkit.plans import reports
+from rosterkit.plans import reports, transfers
 from rosterkit.sources.tables import read_spread
 
 PLAYER = "name string, age string, nationality string, score string, club string, value string, salary string"
@@ -64,3 +64,18 @@ def test_scans_are_spread_only_on_request(spark, scratch):
     spark.range(100).coalesce(1).write.parquet(f"{scratch}/t.parquet")
     assert read_spread(spark, scratch, "t").rdd.getNumPartitions() == 1
     assert read_spread(spark, scratch, "t", 5).rdd.getNumPartitions() == 5
+
+
+def test_transfers_between_files(spark, scratch):
+    # Made-up deliveries for the test: a later line wins, a file is skipped, a club is left.
+    rows = [(1, 7, "2026-06-01", "FC A", "€1M"), (2, 7, "2026-06-01", "FC B", "€2M"),
+            (3, 7, "2026-09-01", "fc\u00a0b ", "€3M"), (4, 8, "2026-06-01", "FC B", "€1K"),
+            (5, 8, "2026-07-15", None, None), (5, 8, "2026-07-15", None, None), (6, 9, "2026-09-01", "X", "€1")]
+    spark.createDataFrame(rows, "line_id long, player_id long, d string, club string, value string").selectExpr(
+        "line_id", "player_id", "date(d) AS delivered_on", "club", "value"
+    ).write.parquet(f"{scratch}/player_deliveries.parquet")
+    changes = transfers.transfer_value_changes(spark, scratch).orderBy("player_id").collect()
+    assert [(r.player_id, str(r.from_date), str(r.to_date), r.change) for r in changes] == [
+        (7, "2026-06-01", "2026-09-01", 1_000_000), (8, "2026-06-01", "2026-07-15", None)]
+    balance = transfers.club_transfer_balance(spark, scratch).collect()
+    assert sorted(map(tuple, balance), key=str) == [("fcb", 0, 1, 0.0, 0.0), (None, 1, 0, 0.0, 0.0)]

@@ -2,10 +2,10 @@
 
 import pytest
 
-from rosterkit.plans import cleaning, feeds, jobs, lookups, merging, reports, views
+from rosterkit.plans import cleaning, feeds, jobs, lookups, merging, reports, transfers, views
 from tests.helpers import assert_matches_sql
 
-MODULES = (cleaning, lookups, merging, feeds, reports, jobs, views)
+MODULES = (cleaning, lookups, merging, feeds, reports, transfers, jobs, views)
 CASES = [
     (m, attr[: -len("_SQL")].lower())
     for m in MODULES
@@ -43,9 +43,11 @@ def test_plans_stay_in_the_jvm(spark, data_root, module, name):
         assert python_step not in plan
 
 
-def test_small_scans_are_spread_over_all_cores(spark, data_root):
-    from rosterkit.plans import base
+def test_scans_are_spread_only_when_asked(spark, data_root):
+    from rosterkit.sources.tables import read_spread
 
-    players = base.player_rows(spark, f"{data_root}/sf0.01")
-    assert players.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert players.count() == spark.read.parquet(f"{data_root}/sf0.01/player_rows.parquet").count()
+    folder = f"{data_root}/sf0.01"
+    plain = spark.read.parquet(f"{folder}/player_rows.parquet")
+    assert read_spread(spark, folder, "player_rows").rdd.getNumPartitions() == plain.rdd.getNumPartitions()
+    spread = read_spread(spark, folder, "player_rows", min_partitions=8)
+    assert spread.rdd.getNumPartitions() == 8 and spread.count() == plain.count()
