@@ -137,9 +137,14 @@ def test_report_job_rerun_after_cancelled_run(spark, folder, scratch):
 
     worker = threading.Thread(target=first_run)
     worker.start()
-    time.sleep(2.5)
-    spark.sparkContext.cancelAllJobs()
+    # Stop the run once its first output is complete.
+    while worker.is_alive() and not os.path.exists(f"{jobs.JobOutputs(out).players_by_continent}/_SUCCESS"):
+        time.sleep(0.05)
+    while worker.is_alive():
+        spark.sparkContext.cancelAllJobs()
+        time.sleep(0.05)
     worker.join()
+    assert failures
     again = sorted(map(tuple, run(spark, folder, out).collect()), key=str)
     assert again == expected_rows
     assert snapshot(spark, out) == expected
