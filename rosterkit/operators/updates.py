@@ -85,7 +85,9 @@ def value_periods(
     key and one time bucket (``bucket_micros``, an hour by default), which
     gives the next update for all but the last update of each bucket. Those
     last updates, one per key and bucket, are then ordered per key, and each
-    takes the first update time of the key's next non-empty bucket.
+    takes the first update time of the key's next non-empty bucket. In that
+    second step every other update is a group of its own, so one pass over
+    the feed serves both.
     """
     rows = dedupe_updates(updates.filter(column(value).isNotNull()), id_col)
     ts = column(effective)
@@ -99,20 +101,17 @@ def value_periods(
         .withColumn("_has_next", F.lead(column(id_col)).over(in_bucket).isNotNull())
         .withColumn("_first", F.first(ts).over(whole_bucket))
     )
-    inner = ranked.filter("_has_next").select(
-        "*", F.col("_next").alias("valid_to"), F.lit(False).alias("is_current")
-    )
-    by_bucket = Window.partitionBy(*key_cols).orderBy(F.col("_bucket"))
-    edge = ranked.filter(~F.col("_has_next")).select(
-        "*",
-        F.lead("_first").over(by_bucket).alias("valid_to"),
-        F.lead("_bucket").over(by_bucket).isNull().alias("is_current"),
-    )
-    return inner.unionByName(edge).select(
-        column(id_col),
-        *key_cols,
-        column(value),
-        ts.alias("valid_from"),
-        "valid_to",
-        "is_current",
+    settled = F.when(F.col("_has_next"), column(id_col))
+    across = Window.partitionBy(*key_cols, settled).orderBy("_bucket")
+    return (
+        ranked.withColumn("_later", F.lead("_first").over(across))
+        .withColumn("_has_later", F.lead("_bucket").over(across).isNotNull())
+        .select(
+            column(id_col),
+            *key_cols,
+            column(value),
+            ts.alias("valid_from"),
+            F.when(F.col("_has_next"), F.col("_next")).otherwise(F.col("_later")).alias("valid_to"),
+            (~F.col("_has_next") & ~F.col("_has_later")).alias("is_current"),
+        )
     )
