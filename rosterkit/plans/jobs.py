@@ -5,7 +5,8 @@ merges the salary updates, exports the merged table, cleans it and writes the
 top-k reports. Every output is replaced whole with Spark's overwrite mode, so
 running a job again after it was stopped part way leaves the same outputs as
 one uninterrupted run. Tables that feed more than one output are staged once
-as Parquet in the shared work folder instead of being recomputed.
+as Parquet in the shared work folder instead of being recomputed, and removed
+when the job ends.
 """
 
 from __future__ import annotations
@@ -68,6 +69,10 @@ class JobOutputs:
     def merged_players(self) -> str:
         return f"{self.root}/merged_players"
 
+    @property
+    def report_rows(self) -> str:
+        return f"{self.root}/report_rows"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
@@ -101,7 +106,6 @@ def run_report_job(
     output: str,
     *,
     reports: Sequence[Report] = VALUE_REPORTS,
-    staging: str | None = None,
 ) -> DataFrame:
     """Run the whole report job into ``output`` and return the report rows.
 
@@ -109,26 +113,24 @@ def run_report_job(
 
     - ``players_by_continent/continent=<code>/``: enriched players as CSV;
     - ``merged_players/``: the merged table as CSV, as many files as needed;
+    - ``report_rows/``: the rows of all reports as Parquet;
     - ``reports/<name>/``: each report as one CSV file, in rank order.
 
-    Returns ``(report, rank, key, measure)``, one row per report row. The
-    merged table and the report rows are staged as Parquet in ``staging``
-    (by default a folder of the shared work folder fixed by ``output``): the
-    merge is stored while it is computed, reading the player table once, and
-    both the merged export and the reports read it from there.
+    Returns the written report rows, ``(report, rank, key, measure)``. The
+    merged table is staged while it is computed, so that the export and the
+    reports share one merge; the staged copy goes when the job ends.
     """
     spark = players.sparkSession
     outputs = JobOutputs(output.rstrip("/"))
-    staging = staging or staging_folder(spark, outputs.root)
 
     export_by_continent(players, lookup, outputs.players_by_continent)
 
-    merged = merged_players(players, lookup, updates, staging=f"{staging}/merged")
-    write_csv(merged, outputs.merged_players, single_file=False)
+    with staging_folder(spark) as staging:
+        merged = merged_players(players, lookup, updates, staging=staging)
+        write_csv(merged, outputs.merged_players, single_file=False)
+        report_rows(clean_table(merged), reports).write.mode("overwrite").parquet(outputs.report_rows)
 
-    rows = report_rows(clean_table(merged), reports)
-    rows.write.mode("overwrite").parquet(f"{staging}/reports")
-    rows = spark.read.parquet(f"{staging}/reports")
+    rows = spark.read.parquet(outputs.report_rows)
     for r in reports:
         table = rows.filter(F.col("report") == r.name).select(
             "rank", F.col("key").alias(r.dimension), F.col("measure").alias(r.column)
@@ -180,13 +182,14 @@ def continent_export_job(spark: SparkSession, folder: str) -> DataFrame:
 def salary_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the updates into the enriched players, export as CSV, and read it back."""
     out = run_folder(spark, "salary-merge")
-    merged = merged_players(
-        base.player_rows(spark, folder),
-        base.country_continents(spark, folder),
-        base.salary_updates(spark, folder),
-        staging=f"{staging_folder(spark, out)}/merged",
-    )
-    write_csv(merged, out, single_file=False)
+    with staging_folder(spark) as staging:
+        merged = merged_players(
+            base.player_rows(spark, folder),
+            base.country_continents(spark, folder),
+            base.salary_updates(spark, folder),
+            staging=staging,
+        )
+        write_csv(merged, out, single_file=False)
     return read_csv(spark, out, schema=text_schema(MERGED_COLUMNS))
 
 
@@ -207,7 +210,6 @@ def ingest_player_files(
     output: str,
     *,
     required: Sequence[str] = PLAYER_COLUMNS,
-    staging: str | None = None,
 ) -> IngestResult:
     """Read player CSV files by header, set aside incomplete rows, write a cleaned table.
 
@@ -219,24 +221,24 @@ def ingest_player_files(
 
     Outputs below ``output``: ``cleaned/``, ``quarantine/`` and
     ``rejected_files/``, each replaced whole. The CSV files are parsed once:
-    the tagged rows are staged as Parquet and both tables are cut from there.
+    the tagged rows are staged as Parquet, both tables are cut from there, and
+    the staged rows are removed at the end.
     """
     rows, rejected = read_csv_by_header(spark, source, required)
     rows = rows.withColumns({c: blank_to_null(c) for c in required})
     reason = F.lit(None).cast("string")
     for col, why in reversed(QUARANTINE_REASONS):
         reason = F.when(F.col(col).isNull(), F.lit(why)).otherwise(reason)
-    staging = staging or staging_folder(spark, output)
-    rows.withColumn("reason", reason).write.mode("overwrite").parquet(f"{staging}/tagged")
-    tagged = spark.read.parquet(f"{staging}/tagged")
-
     out = output.rstrip("/")
-    complete = tagged.filter(F.col("reason").isNull()).select(*required)
-    clean_table(complete, continent=None).write.mode("overwrite").parquet(f"{out}/cleaned")
-    incomplete = tagged.filter(F.col("reason").isNotNull())
-    incomplete.select(*required, "reason", "source_file").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    with staging_folder(spark) as staging:
+        rows.withColumn("reason", reason).write.parquet(staging)
+        tagged = spark.read.parquet(staging)
+        complete = tagged.filter(F.col("reason").isNull()).select(*required)
+        clean_table(complete, continent=None).write.mode("overwrite").parquet(f"{out}/cleaned")
+        incomplete = tagged.filter(F.col("reason").isNotNull())
+        incomplete.select(*required, "reason", "source_file").write.mode("overwrite").parquet(
+            f"{out}/quarantine"
+        )
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
     return IngestResult(
         spark.read.parquet(f"{out}/cleaned"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/rosterkit/{job}-{uuid.uuid4().hex}"
 
 
-def staging_folder(spark: SparkSession, output: str) -> str:
-    """The shared-folder location where a job writing to ``output`` stages tables.
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder for the tables that one run stages.
 
-    It depends only on ``output``, so a rerun into the same output replaces
-    what a stopped run staged instead of leaving it behind.
+    It is removed with all it holds when the run ends, whether it failed or
+    not, so nothing may read the staged tables afterwards.
     """
-    digest = hashlib.sha1(output.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/rosterkit/staging/{digest}"
+    path = run_folder(spark, "staging/run")
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -4,6 +4,7 @@ import pytest
 
 from rosterkit.plans import base, jobs
 from rosterkit.sources.csv import read_csv, text_schema, write_csv
+from rosterkit.sources.tables import shared_folder, staging_folder
 
 
 def csv_files(path):
@@ -21,10 +22,16 @@ def folder(data_root):
 def run(spark, folder, out, reports=jobs.VALUE_REPORTS):
     return jobs.run_report_job(
         base.player_rows(spark, folder), base.country_continents(spark, folder),
-        base.salary_updates(spark, folder), out, reports=reports, staging=f"{out}-staging",
+        base.salary_updates(spark, folder), out, reports=reports,
     )
 
 
+def staged(spark):
+    """What the jobs have left in the folder of staged tables."""
+    path = f"{shared_folder(spark)}/rosterkit/staging"
+    return [n for n in os.listdir(path) if not n.endswith(".crc")] if os.path.exists(path) else []
+
+
 def snapshot(spark, out):
     """Contents of every written output, as sorted rows."""
     found = {}
@@ -56,6 +63,15 @@ def test_report_job_outputs(spark, folder, scratch):
     merged = read_csv(spark, outputs.merged_players, schema=text_schema(jobs.MERGED_COLUMNS))
     from rosterkit.plans.merging import upsert_merge_null_safe
     assert merged.count() == upsert_merge_null_safe(spark, folder).count()
+    assert not staged(spark)
+
+
+def test_staged_tables_go_when_a_run_fails(spark):
+    with pytest.raises(ValueError), staging_folder(spark) as path:
+        spark.range(3).write.parquet(path)
+        assert staged(spark) == [os.path.basename(path)]
+        raise ValueError
+    assert not staged(spark)
 
 
 def test_report_job_restart_replaces_everything(spark, folder, scratch):
