@@ -1,4 +1,5 @@
 import os
+import shutil
 import time
 from collections import Counter
 from datetime import datetime, timedelta
@@ -20,7 +21,7 @@ from rosterkit.streaming.ingest import (
     start_player_file_ingest,
     start_player_ingest,
 )
-from rosterkit.streaming.merge import current_salary_table, start_salary_upsert
+from rosterkit.streaming.merge import BUCKET, SalaryTable, start_salary_upsert
 from rosterkit.streaming.reports import (
     current_top_countries,
     current_update_counts,
@@ -151,28 +152,49 @@ def batch_merge(spark, rows):
 
 
 def test_salary_upsert_latest_wins_across_restarts(spark, scratch):
-    landing = os.path.join(scratch, "updates")
-    changes, checkpoint = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
-    land(spark, UPDATE_ROWS[:3], UPDATES, landing, per_file=1)
+    landing, checkpoint = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
+    table = SalaryTable(os.path.join(scratch, "players"), buckets=4)
+    table.create(target_of(spark))
     schema = spark.createDataFrame([], UPDATES).schema
-    start_salary_upsert(stream_of(spark, schema, landing), changes, checkpoint).awaitTermination()
-    land(spark, UPDATE_ROWS[3:], UPDATES, landing, start=3, per_file=2)
-    start_salary_upsert(stream_of(spark, schema, landing), changes, checkpoint).awaitTermination()
-    got = current_salary_table(spark, target_of(spark), changes, schema)
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, batch_merge(spark, UPDATE_ROWS).collect()))
+    for first, last in ((0, 3), (3, len(UPDATE_ROWS))):
+        land(spark, UPDATE_ROWS[first:last], UPDATES, landing, start=first, per_file=2)
+        start_salary_upsert(stream_of(spark, schema, landing), table, checkpoint).awaitTermination()
+        got = table.read(spark)
+        expected = batch_merge(spark, UPDATE_ROWS[:last])
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
     salaries = {(r.name, r.club): r.salary for r in got.collect()}
     assert salaries[("A", "FC X")] == "€9K" and salaries[("B", None)] == "€8K"
     assert salaries[("N", "FC X")] is None and salaries[("Z", "FC X")] == "€3K"
 
 
+def test_stopped_salary_merge_is_finished_when_its_batch_comes_again(spark, scratch):
+    table = SalaryTable(os.path.join(scratch, "players"), buckets=4)
+    table.create(target_of(spark))
+    row = ("A", "20", "Bastan", "70", "FC X", "€1M", "EU")
+    latest = spark.createDataFrame([(*row, "€9K")], target_of(spark).schema)
+    table.merge(latest, 0)
+    expected = Counter(map(tuple, table.read(spark).collect()))
+    assert expected[(*row, "€9K")] == 2
+    # A stop while folders are replaced can leave the changed one empty.
+    (bucket,) = {r[0] for r in table._bucketed(latest).select(BUCKET).collect()}
+    shutil.rmtree(os.path.join(scratch, "players", "table", f"{BUCKET}={bucket}"))
+    assert Counter(map(tuple, table.read(spark).collect())) != expected
+    for _ in range(2):
+        table.merge(latest, 0)
+        assert Counter(map(tuple, table.read(spark).collect())) == expected
+    table.merge(latest.limit(0), 1)
+    assert Counter(map(tuple, table.read(spark).collect())) == expected
+
+
 def test_late_updates_are_dropped(spark, scratch):
-    landing = os.path.join(scratch, "updates")
-    changes, checkpoint = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
+    landing, checkpoint = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
+    table = SalaryTable(os.path.join(scratch, "players"), buckets=4)
+    table.create(target_of(spark))
     land(spark, UPDATE_ROWS, UPDATES, landing, per_file=1)
     schema = spark.createDataFrame([], UPDATES).schema
-    start_salary_upsert(stream_of(spark, schema, landing), changes, checkpoint,
+    start_salary_upsert(stream_of(spark, schema, landing), table, checkpoint,
                         late_after="48 hours").awaitTermination()
-    got = {(r.name, r.club): r.salary for r in current_salary_table(spark, target_of(spark), changes, schema).collect()}
+    got = {(r.name, r.club): r.salary for r in table.read(spark).collect()}
     # Update 7 takes effect on day 1 but arrives after day 7 was seen: dropped.
     assert ("C", "FC X") not in got
     # Update 5 (day 2) arrives after day 3 was seen, within 48 hours: kept.
