@@ -26,9 +26,12 @@ def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its runs of five words."""
+    """Keep one document of each group that shares 80 % of its runs of five words.
+
+    Of repeated rows, with one ``doc_id`` and text, one stays.
+    """
     kept = near_duplicates.near_duplicates(docs, words=5, percent=80).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

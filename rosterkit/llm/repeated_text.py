@@ -41,11 +41,15 @@ def _table(names: str, *columns) -> pa.RecordBatch:
 
 
 def _firsts(doc, start, gram, whole) -> tuple[np.ndarray, np.ndarray]:
-    """Order by gram, stretch, document and start; and which are the first of their stretch."""
+    """Order by gram, stretch, document and start; and which are the first of their stretch.
+
+    A place that is given several times, as by repeated rows, comes once.
+    """
     order = np.lexsort((start, doc, whole, gram))
-    first = np.ones(len(order), bool)
+    first, place = np.ones(len(order), bool), np.ones(len(order), bool)
     first[1:] = (np.diff(gram[order]) != 0) | (np.diff(whole[order]) != 0)
-    return order, first
+    place[1:] = first[1:] | (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)
+    return order[place], first[place]
 
 
 def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,17 +62,20 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         doc = doc_ids[s.text]
         order, first = _firsts(doc, s.start, s.gram, s.whole)
-        done = np.empty(len(order), bool)
-        done[order] = ~first
+        back = np.argsort(order)
+        order, done = order[back], ~first[back]
+        text, start, count, place, gram, whole, doc = (
+            c[order] for c in (s.text, s.start, s.count, s.place, s.gram, s.whole, doc)
+        )
         # Neighbouring repeats become one run; each goes to a task by its own place.
         lead = np.ones(len(done), bool)
-        lead[1:] = ~(done[1:] & done[:-1] & (s.text[1:] == s.text[:-1]))
-        count = np.add.reduceat(s.count, np.flatnonzero(lead))
-        gram = np.where(done, doc * 1_000_003 + s.start, s.gram)
-        kept = [c[lead].astype(t) for c, t in ((doc, "i8"), (s.start, "i4"))]
+        lead[1:] = ~(done[1:] & done[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1]))
+        count = np.add.reduceat(count, np.flatnonzero(lead))
+        gram = np.where(done, doc * 1_000_003 + start, gram)
+        kept = [c[lead].astype(t) for c, t in ((doc, "i8"), (start, "i4"))]
         yield _table(
             "doc_id start count place gram whole done", *kept, count.astype(np.int32),
-            s.place[lead].astype(np.int32), gram[lead], s.whole[lead], done[lead],
+            place[lead].astype(np.int32), gram[lead], whole[lead], done[lead],
         )
 
 
@@ -183,12 +190,12 @@ def repeated_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the stretches of each gram that a task holds."""
-    groups = defaultdict(list)
+    groups = defaultdict(set)
     for batch in batches:
         for gram, *stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            groups[gram].append(tuple(stretch))
+            groups[gram].add(tuple(stretch))
     for found in groups.values():
-        if repeats := repeated_windows(found):
+        if repeats := repeated_windows(list(found)):
             doc, start, count = zip(*repeats, strict=True)
             yield _table("doc_id start count", doc, np.array(start, np.int32), np.array(count, np.int32))
 
@@ -235,8 +242,9 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """What removing repeated strings leaves of each document.
 
-    Earlier means a smaller ``doc_id`` (unique), or the same document and an
-    earlier start; strings are judged on the input. Returns ``n_bytes``,
+    Earlier means a smaller ``doc_id``, or the same document and an earlier
+    start; strings are judged on the input. Repeated rows of one ``doc_id`` and
+    text are one document: they repeat nothing of each other. Returns ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` of the bytes
     that stay. Null texts are empty; texts shorter than a window stay whole.
     """
@@ -277,7 +285,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             texts = pa.array([c.decode("utf-8", "ignore") for c in cut], pa.string())
             yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(changed)), texts], ["doc_id", "_cut"])
 
-    cut = with_repeats(docs).mapInArrow(clean, "doc_id long, _cut string")
+    # Repeated rows have one result.
+    cut = with_repeats(docs).mapInArrow(clean, "doc_id long, _cut string").dropDuplicates(["doc_id"])
     kept = docs.join(cut, "doc_id", "left").filter("_cut IS NULL OR _cut <> ''")
     new = {"text": F.coalesce("_cut", "text")}
     if "n_chars" in docs.columns:

@@ -75,6 +75,18 @@ def test_texts_without_repeats(spark):
     ]
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_repeated_rows_are_one_document(spark, parts):
+    texts = invented()
+    docs = documents(spark, texts)
+    twice = docs.unionByName(docs.filter("doc_id % 3 = 0")).repartition(parts)
+    once = searched(enumerate(texts))
+    assert rows(repeated_text.repeat_digests(twice)) == sorted(once + [r for r in once if r[0] % 3 == 0])
+    cut = rows(repeated_text.without_repeats(docs), "doc_id", "text")
+    again = [r for r in cut if r[0] % 3 == 0]
+    assert rows(repeated_text.without_repeats(twice), "doc_id", "text") == sorted(cut + again, key=lambda r: r[0])
+
+
 def test_empty_table(spark, scratch):
     folder = saved(spark, scratch, documents=documents(spark, []))
     assert repeated_text.repeated_document_text(spark, folder).count() == 0
