@@ -28,10 +28,13 @@ def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its runs of five words.
 
-    Of repeated rows, with one ``doc_id`` and text, one stays.
+    Of repeated rows, with one ``doc_id`` and text, one stays. Rows without a
+    ``doc_id`` are linked with nothing and all stay.
     """
+    loose, docs = docs.filter("doc_id IS NULL"), docs.filter("doc_id IS NOT NULL")
     kept = near_duplicates.near_duplicates(docs, words=5, percent=80).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    distinct = docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return distinct.select(*loose.columns).unionByName(loose)
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

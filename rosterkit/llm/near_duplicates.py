@@ -114,9 +114,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     consecutive words holds ``percent`` of the union. Returns for each document
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable) and
     ``kept``, true for that document alone. Documents without words, null or
-    empty, are linked with nothing and kept.
+    empty, are linked with nothing and kept, and so are rows without a
+    ``doc_id``; their ``component_id`` is null.
     """
-    drawn = stored(sketches(docs, words))
+    every = stored(sketches(docs, words))
+    drawn = every.filter("doc_id IS NOT NULL")
+    loose = every.filter("doc_id IS NULL").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")
+    )
     classes = drawn.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     classes = stored(classes)
     texts = drawn.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
@@ -153,7 +158,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     component = F.coalesce("component", "doc_id")
     return drawn.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
-    )
+    ).unionByName(loose)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

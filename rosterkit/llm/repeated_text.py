@@ -33,6 +33,7 @@ from rosterkit.llm.tables import documents, stored
 # set while the run must still be compared by its bytes.
 RUNS = "doc_id long, start int, count int, place int, gram long"
 FOUND = f"{RUNS}, whole long, done boolean"
+REPEATS = "array<struct<start:int,count:int>>"
 BYTES = "gram long, doc_id long, start int, place int, bytes binary"
 
 
@@ -81,9 +82,10 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a task's stretches, keep repeats, and firsts that share a gram with others."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     doc, start, count, place, gram, whole = (table.column(k).to_numpy() for k in range(6))
     done = table.column(6).to_numpy(zero_copy_only=False)
     yield _table(
@@ -201,7 +203,10 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``repeats``: runs of windows that stood earlier."""
+    """``doc_id``, ``text`` and ``repeats``: runs of windows that stood earlier.
+
+    Every row of ``docs`` has a ``doc_id``.
+    """
     texts = docs.select("doc_id", "text")
     rows = texts.mapInArrow(_find, FOUND).repartition("gram").mapInArrow(_settle, RUNS)
     known = stored(
@@ -220,7 +225,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         F.filter("runs", lambda r: r["gram"].isNull()),
         lambda r: F.struct(r["start"].alias("start"), r["count"].alias("count")),
     )
-    none = F.array().cast("array<struct<start:int,count:int>>")
+    none = F.array().cast(REPEATS)
     repeats = F.concat(F.coalesce(closed, none), F.coalesce("more", none))
     return matched.join(more, "doc_id", "left").select("doc_id", "text", repeats.alias("repeats"))
 
@@ -244,7 +249,9 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier
     start; strings are judged on the input. Repeated rows of one ``doc_id`` and
-    text are one document: they repeat nothing of each other. Returns ``n_bytes``,
+    text are one document: they repeat nothing of each other. Rows without a
+    ``doc_id`` have no place in the order: they stay whole, and nothing counts
+    as a repeat of them. Returns ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` of the bytes
     that stay. Null texts are empty; texts shorter than a window stay whole.
     """
@@ -263,7 +270,9 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
                 [hashlib.sha256(data[a:b][~gone[a:b]].tobytes()).hexdigest() for a, b in spans],
             )
 
-    return with_repeats(docs).mapInArrow(
+    # Kept apart, so that rows without an id do not meet in one task.
+    loose = docs.filter("doc_id IS NULL").select("doc_id", "text", F.array().cast(REPEATS).alias("repeats"))
+    return with_repeats(docs.filter("doc_id IS NOT NULL")).unionByName(loose).mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
@@ -272,8 +281,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings removed from ``text``; ``n_chars`` follows.
 
     A character that is cut in half goes too. Documents of which nothing is
-    left are dropped; those that had no text before stay.
+    left are dropped; those that had no text before stay. Rows without a
+    ``doc_id`` stay as they are.
     """
+    loose, docs = docs.filter("doc_id IS NULL"), docs.filter("doc_id IS NOT NULL")
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, offsets, data, gone in _kept(batches):
@@ -292,7 +303,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         size = F.length("_cut").cast(docs.schema["n_chars"].dataType)
         new["n_chars"] = F.when(F.col("_cut").isNotNull(), size).otherwise(F.col("n_chars"))
-    return kept.withColumns(new).select(*docs.columns)
+    return kept.withColumns(new).select(*docs.columns).unionByName(loose)
 
 
 def repeated_document_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from rosterkit.llm import near_duplicates, repeated_text
 from tests.llm.helpers import documents, rows
 
 
@@ -18,3 +21,16 @@ def test_one_of_repeated_rows_stays(spark):
     kept = corpus_pipeline.distinct_documents(spark, docs, "")
     assert rows(kept, "doc_id") == [(0,), (1,)]
     assert rows(corpus_pipeline.distinct_text(spark, kept, ""), "doc_id", "text") == [(0, passage(0)), (1, passage(1))]
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = documents(spark, [passage(0), passage(1), passage(0), passage(2)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 2, F.col("doc_id"))).repartition(1)
+    groups = near_duplicates.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, groups), key=str) == [(0, 0, True), (1, 1, True), (None, None, True), (None, None, True)]
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(r["text"] for r in docs.collect())
+    assert sorted(map(tuple, corpus_pipeline.distinct_text(spark, kept, "").collect()), key=str) == sorted(
+        map(tuple, docs.collect()), key=str
+    )
+    assert [r["n_removed"] for r in repeated_text.repeat_digests(docs).collect()] == [0] * 4
