@@ -5,7 +5,7 @@ distance d of each other are within d / blocks in at least one block, so each
 block is range-joined under that share of the distance: its leading coordinate
 puts the vectors into slabs as wide as the range, and only slabs side by side
 meet. Every pair within range in some block is then checked in full, and
-counted in the first such block alone.
+counted only in the block where the two are closest.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ class Joined:
 
 
 def _join(slab: pd.DataFrame, least: float) -> pd.DataFrame:
-    """All links whose first block within range is the slab's."""
+    """All links of vectors that are closest in the slab's block."""
     block, budget = int(slab["block"].iloc[0]), 2 * (1 - least) / BLOCKS
     # A vector may stand on both sides; it has one place among the results.
     slab = slab.sort_values("vec_id", ignore_index=True)
@@ -105,9 +105,9 @@ def _join(slab: pd.DataFrame, least: float) -> pd.DataFrame:
             a, b = x[c : c + CHECKED], y[c : c + CHECKED]
             linked = np.einsum("ij,ij->i", full[a], full[b]) >= least
             a, b = a[linked], b[linked]
-            squares = (full[a] - full[b]) ** 2
-            shares = np.add.reduceat(squares, cuts[:-1], axis=1) <= budget + 2 * SLACK
-            first = shares.argmax(axis=1) == block
+            # The block of the least exact share is within the budget, so it picks the pair.
+            shares = np.add.reduceat((full[a] - full[b]) ** 2, cuts[:-1], axis=1)
+            first = shares.argmin(axis=1) == block
             found.add(a[first], b[first])
     return found.rows()
 

@@ -1,6 +1,7 @@
 """Near vectors against all pairs, on invented vectors and a given table."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from rosterkit.llm import vectors
@@ -47,6 +48,22 @@ def test_given_table(spark, data_root, scale):
     assert found == all_pairs([tuple(r) for r in table.collect()])
 
 
+@pytest.mark.parametrize("over", [-2e-5, -1e-7, 0.0, 5e-6, 1.5e-5, 3e-5])
+def test_links_at_the_edge_of_a_block_count_once(over):
+    # Rotated vectors that differ in their first two blocks only, near the share of a block.
+    apart = np.zeros(64)
+    apart[0], apart[16] = (0.05 + over) ** 0.5, 0.2
+    middle = np.zeros(64)
+    middle[40] = (1 - apart @ apart / 4) ** 0.5
+    units = [middle + apart / 2, middle - apart / 2]
+    links = 0
+    for block in range(vectors.BLOCKS):
+        slab = pd.DataFrame({"vec_id": [1, 2], "size": 1, "unit": units, "block": block})
+        both = pd.concat([slab.assign(side=0), slab.assign(side=1)])
+        links += vectors._join(both, 0.9)["links"].sum()
+    assert links == 2
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_vectors(df).count() == 0
