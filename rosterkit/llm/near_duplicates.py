@@ -3,10 +3,10 @@
 Documents with equal sets become one. Sketches of the rest fall into buckets
 by bands, and within a bucket every document is compared with one centre only:
 the member that shares most buckets with others, such as the original among
-its edited copies. Where a bucket's members still belong to different groups,
-they are dealt again into finer buckets made of two bands, where a pair that
-is alike meets with few others. Pairs grow with the documents, never with the
-square of a group.
+its edited copies. That settles most groups. Where a bucket's members still
+belong to different groups, all documents that such buckets connect are
+compared with each other on their full sets, inside the tasks: only links that
+join two groups leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.arrow import slices
+from rosterkit.llm.arrow import counted_from, slices
 from rosterkit.llm.components import components
-from rosterkit.llm.minhash import BANDS, band_keys, set_key, shingle_sets, signature
+from rosterkit.llm.minhash import band_keys, set_key, shingle_sets, signature
 from rosterkit.llm.tables import documents, stored
 
-# Each band is joined with so many of its successors for the finer buckets.
-REACH = 4
+# Shingles of the documents in one block; a task compares two blocks.
+BLOCK_SHINGLES = 500_000
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -106,6 +106,74 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     )
 
 
+def joining_links(ids: np.ndarray, roots: np.ndarray, sets: pa.ListArray, percent: int) -> list[tuple[int, int]]:
+    """Links between alike documents that join different groups.
+
+    ``roots`` names each document's group so far. With the links found, all
+    documents that are alike, directly or through others, are in one group.
+    """
+    sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(sizes)
+    _, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    # The documents of each shingle, one shingle after another.
+    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(code, kind="stable")]
+    many = np.bincount(code)
+    begin = np.cumsum(many) - many
+    root = np.unique(roots, return_inverse=True)[1]
+    # Every pair of two groups has a member outside the largest group.
+    largest = np.bincount(root).argmax()
+    links = []
+    for x in np.flatnonzero(root != largest).tolist():
+        if root[x] == largest:
+            continue
+        own = code[ends[x] - sizes[x] : ends[x]]
+        at = np.repeat(begin[own], many[own]) + counted_from(many[own])
+        both = np.bincount(holders[at], minlength=len(ids))
+        alike = 100 * both >= percent * (sizes[x] + sizes - both)
+        joined, first = np.unique(root[alike], return_index=True)
+        if len(joined) > 1:
+            others = np.flatnonzero(alike)[first[joined != root[x]]]
+            links += [(int(ids[x]), int(ids[y])) for y in others]
+            root[np.isin(root, joined)] = largest if largest in joined else root[x]
+    return links
+
+
+def links_apart(
+    meetings: DataFrame, texts: DataFrame, roots: DataFrame, docs: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Links that join groups among all documents connected by ``meetings``.
+
+    A large set of connected documents is dealt into blocks, and every two
+    blocks meet in a task of their own.
+    """
+    near = components(meetings)
+    heads = near.select(F.col("root").alias("doc_id"), F.col("root").alias("cluster")).distinct()
+    members = near.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(heads)
+    members = stored(members.join(texts.select("doc_id", "n"), "doc_id"))
+    parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    dealt = (
+        members.join(parts, "cluster")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .filter("own <> other OR parts = 1")
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select(
+            "doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+            F.coalesce("root", "doc_id").alias("root"),
+        )
+    )
+    sets = full_sets(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi"), words)
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups = (table.column(n).to_numpy() for n in ("doc_id", "root"))
+        found = joining_links(ids, groups, table.column("shingles").combine_chunks(), percent)
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.join(sets, "doc_id").groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are alike, directly or through others.
 
@@ -134,22 +202,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Buckets whose members are not one group yet may hide links between them.
     root = F.coalesce("root", "doc_id")
     grouped = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    apart = grouped.groupBy("key").agg(F.min(root).alias("low"), F.max(root).alias("high"))
-    apart = apart.filter("low < high").select("key")
-    unsure = shared.join(apart, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("open"))
-    band = [F.get("bands", F.lit(k)) for k in range(BANDS)]
-    two = [
-        F.xxhash64(band[k], band[(k + d) % BANDS]) for k in range(BANDS) for d in range(1, REACH + 1)
-    ]
-    finer = texts.join(unsure.filter("open > 1"), "doc_id", "left_semi").select(
-        "doc_id", "n", F.explode(F.array(*two)).alias("key")
+    apart = grouped.groupBy("key").agg(
+        F.min(root).alias("low"), F.max(root).alias("high"), F.min("doc_id").alias("b")
     )
-    pairs = star_pairs(shared_buckets(finer), percent)
-    for side in ("a", "b"):
-        of = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(of, side, "left")
-    fresh = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-    more = confirmed(pairs.filter(fresh).select("a", "b"), docs, words, percent)
+    unsure = shared.join(apart.filter("low < high").select("key", "b"), "key")
+    more = links_apart(unsure.select(F.col("doc_id").alias("a"), "b"), texts, roots, docs, words, percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     named = classes.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
