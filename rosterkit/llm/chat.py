@@ -14,15 +14,18 @@ and with those every part is repaired and rendered on its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.llm.tables import stored
 from rosterkit.sources.tables import read_table
 
-# Turn numbers in one part of a conversation.
+# Turn numbers in one part of a conversation, and most rows in a piece of a
+# part that holds more than twice as many.
 PART_TURNS = 512
 
 # The role of the last turn; 0 is the start. What may follow each:
@@ -102,6 +105,32 @@ def render(turns: list[dict], first: int, last: int, ends: bool) -> dict:
     return counts | {"text": "".join(out) + (CLOSE if ends else "")}
 
 
+def in_pieces(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` with a number ``piece`` that cuts crowded parts into runs of ``most`` rows.
+
+    Pieces follow the order of the turns. Only crowded parts are sorted, over
+    as many tasks as their rows need, also where rows are equal.
+    """
+    crowded = stored(
+        rows.groupBy("conv_id", "part").count().filter(F.col("count") > 2 * most)
+        .select(F.col("conv_id").alias("of"), F.col("part").alias("at"))
+    )
+    if crowded.isEmpty():
+        return rows.withColumn("piece", F.lit(0).cast("long"))
+    same = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))
+    keys = ["conv_id", "part", F.col("turn").asc_nulls_last(), "role", "text", "tie"]
+    cut = (
+        rows.join(crowded, same, "left_semi")
+        .withColumn("tie", F.monotonically_increasing_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("piece", F.floor(F.monotonically_increasing_id() / most))
+        .drop("tie")
+    )
+    rest = rows.join(crowded, same, "left_anti").withColumn("piece", F.lit(0).cast("long"))
+    return rest.unionByName(stored(cut))
+
+
 def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Repair ``conv_id``, ``turn``, ``role``, ``text`` and render them.
 
@@ -109,14 +138,18 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     numbers of turns that were merged, relabelled and inserted, and ``text``.
     A conversation of up to ``part_turns`` turns is one part; the texts of a
     longer one follow each other by ``part``. Turns go by number, those without
-    a number last; turns of one number by role and text. Exact repeats of a
-    row count once, null text is empty, and an unknown or null role takes the
-    one that fits. Rows with a null ``conv_id`` form one conversation.
+    a number last; turns of one number by role and text. Where many rows share
+    few turn numbers, a part is cut into several. Exact repeats of a row count
+    once, null text is empty, and an unknown or null role takes the one that
+    fits. Rows with a null ``conv_id`` form one conversation; equal ones may
+    come from different conversations, so each of them counts.
     """
     # Turns without a number are spread over parts of their own by their text.
     loose = F.lit(1 << 40) + F.pmod(F.xxhash64("text"), F.lit(1 << 10))
     part = F.coalesce(F.floor(F.col("turn") / part_turns), loose).cast("long")
-    rows = turns.select("conv_id", "turn", "role", "text").distinct().withColumn("part", part)
+    given = turns.select("conv_id", "turn", "role", "text")
+    rows = given.filter("conv_id IS NOT NULL").distinct().unionByName(given.filter("conv_id IS NULL"))
+    rows = in_pieces(rows.withColumn("part", part), part_turns)
     order = [F.col("turn").isNull().alias("last"), "turn", "role"]
     conv_id = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}"
 
@@ -126,9 +159,9 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
                 span_costs([role_number(t["role"]) for t in part_of]).ravel().tolist()
                 for part_of in batch.column("turns").to_pylist()
             ]
-            columns = [batch.column("conv_id"), batch.column("part")]
+            columns = [batch.column(n) for n in ("conv_id", "part", "piece")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found, pa.list_(pa.float64()))], ["conv_id", "part", "costs"]
+                [*columns, pa.array(found, pa.list_(pa.float64()))], ["conv_id", "part", "piece", "costs"]
             )
 
     def seams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +169,13 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
             found = []
             for parts in batch.column("parts").to_pylist():
                 path = [0, *least_path(0, [np.reshape(p["costs"], (4, 4)) for p in parts])]
-                numbers = [p["part"] for p in parts]
-                found.append(list(zip(numbers, path[:-1], path[1:], numbers[1:] + [None], strict=True)))
-            names = ["part", "first", "final", "after"]
+                at, pieces = [p["part"] for p in parts], [p["piece"] for p in parts]
+                # Later pieces of a part push the numbers of what follows up.
+                more = accumulate((a == b for a, b in zip(at, at[1:])), initial=0)
+                numbers = [a + m for a, m in zip(at, more, strict=True)]
+                ends = [int(k == len(parts) - 1) for k in range(len(parts))]
+                found.append(list(zip(at, pieces, numbers, path[:-1], path[1:], ends, strict=True)))
+            names = ["part", "piece", "number", "first", "final", "ends"]
             found = [[dict(zip(names, seam, strict=True)) for seam in x] for x in found]
             kind = pa.list_(pa.struct([(n, pa.int64()) for n in names]))
             yield pa.RecordBatch.from_arrays(
@@ -149,29 +186,33 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
         names = ["merged", "relabelled", "inserted", "text"]
         for batch in batches:
             done = [
-                render(row["turns"], row["first"], row["final"], row["after"] is None)
-                for row in batch.select(["turns", "first", "final", "after"]).to_pylist()
+                render(row["turns"], row["first"], row["final"], bool(row["ends"]))
+                for row in batch.select(["turns", "first", "final", "ends"]).to_pylist()
             ]
             kinds = [pa.int32()] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"), batch.column("part")]
+                [batch.column("conv_id"), batch.column("number")]
                 + [pa.array([d[n] for d in done], k) for n, k in zip(names, kinds, strict=True)],
                 ["conv_id", "part", *names],
             )
 
-    grouped = rows.groupBy("conv_id", "part")
+    grouped = rows.groupBy("conv_id", "part", "piece")
     matrices = grouped.agg(F.array_sort(F.collect_list(F.struct(*order))).alias("turns")).mapInArrow(
-        costs, f"{conv_id}, part long, costs array<double>"
+        costs, f"{conv_id}, part long, piece long, costs array<double>"
     )
-    seam = "struct<part:long, first:long, final:long, after:long>"
+    seam = "struct<part:long, piece:long, number:long, first:long, final:long, ends:long>"
     joints = (
         matrices.groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("parts"))
+        .agg(F.array_sort(F.collect_list(F.struct("part", "piece", "costs"))).alias("parts"))
         .mapInArrow(seams, f"{conv_id}, seams array<{seam}>")
-        .select(F.col("conv_id").alias("of"), F.inline("seams").alias("at", "first", "final", "after"))
+        .select(
+            F.col("conv_id").alias("of"),
+            F.inline("seams").alias("at", "at_piece", "number", "first", "final", "ends"),
+        )
     )
     whole = grouped.agg(F.array_sort(F.collect_list(F.struct(*order, "text"))).alias("turns"))
-    return whole.join(joints, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).mapInArrow(
+    same = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))
+    return whole.join(joints, same & (F.col("piece") == F.col("at_piece"))).mapInArrow(
         texts, f"{conv_id}, part long, merged int, relabelled int, inserted int, text string"
     )
 

@@ -1,6 +1,7 @@
 """URL filters, chat repair and language identification on invented rows."""
 
 import itertools
+import re
 
 from rosterkit.llm import chat, languages, url_templates
 from tests.llm.helpers import documents, rows
@@ -44,6 +45,20 @@ def test_parts_join_to_the_same_conversation(spark):
     assert texts[0].count("<|im_start|>") == texts[0].count("<|im_end|>")
 
 
+def test_many_rows_of_one_turn_are_cut_into_parts(spark):
+    # Invented turns without a conversation, all of one number, some of them equal.
+    turns = [(None, 0, "user", f"t{k % 70:02}") for k in range(90)] + [(None, 9, "assistant", "end"), (1, 0, "user", "a")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    whole, parts = (
+        sorted(chat.format_conversations(df.repartition(3), size).filter("conv_id IS NULL").collect(), key=lambda r: r["part"])
+        for size in (512, 8)
+    )
+    assert len(whole) == 1 and len({r["part"] for r in parts}) == len(parts) > 10
+    assert max(r["text"].count("t") - r["text"].count("|im_start|") for r in parts) < 12
+    assert "".join(r["text"] for r in parts) == whole[0]["text"]
+    assert re.findall(r"t\d\d", whole[0]["text"]) == sorted(t[3] for t in turns[:90])
+
+
 def test_languages_without_letters_or_labels(spark):
     docs = documents(spark, ["the cat and the dog " * 9, None, "", "123 !"])
     found = rows(languages.identify(docs, languages.train_on(docs)), "doc_id", "lang_pred")
