@@ -9,6 +9,7 @@ or a stopped run never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterkit.llm import contamination, languages, near_duplicates, packing, repeated_text
 from rosterkit.llm.tables import documents
@@ -19,9 +20,13 @@ from rosterkit.sources.tables import read_table, run_folder
 def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a known language; those without any letters go.
 
-    The network learns from the documents that carry a language.
+    The network learns from the documents that carry a language. If none does,
+    there is no network, and every document with letters stays.
     """
-    found = languages.identify(docs, languages.train_on(docs))
+    network = languages.train_on(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, network)
     return found.filter(found["lang_pred"] != languages.UNKNOWN).select(*docs.columns)
 
 

@@ -34,3 +34,8 @@ def test_rows_without_an_id_stay(spark):
         map(tuple, docs.collect()), key=str
     )
     assert [r["n_removed"] for r in repeated_text.repeat_digests(docs).collect()] == [0] * 4
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    docs = documents(spark, [passage(0), "123 !", None, "été"]).withColumn("lang", F.lit(None).cast("string"))
+    assert rows(corpus_pipeline.identified_languages(spark, docs, ""), "doc_id") == [(0,), (3,)]
