@@ -127,6 +127,15 @@ def clean_table(
     return require_not_null(df, required).withColumns(rules)
 
 
+def comparable_players(df: DataFrame) -> DataFrame:
+    """Player rows cleaned so that spellings of one player in different files agree.
+
+    Like :func:`clean_table`, but every row is kept, and name, nationality and
+    club lose their no-break spaces too.
+    """
+    return clean_table(strip_chars(df, TEXT_COLUMNS, tx.NO_BREAK_SPACE), required=())
+
+
 def drop_repeats(df: DataFrame) -> DataFrame:
     """Each distinct row once; null equals null and text is compared exactly.
 

@@ -127,6 +127,15 @@ WHERE name IS NOT NULL AND nationality IS NOT NULL
 """
 
 
+def sql_cleaned_player(*columns: str) -> str:
+    """Select list of player columns (all by default) cleaned so that spellings agree."""
+    readers = {"age": sql_whole_number, "score": sql_whole_number, "value": sql_amount, "salary": sql_amount}
+    return ", ".join(
+        f"{readers[c](c) if c in readers else sql_text(f'replace({c}, chr(160), chr(32))')} AS {c}"
+        for c in columns or PLAYER_COLUMNS
+    )
+
+
 # The cleaned, enriched player table.
 CLEANED_PLAYERS_SQL = sql_cleaned(f"({ENRICHED_PLAYERS_SQL}) enriched")
 

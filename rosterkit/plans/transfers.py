@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.amounts import parse_amount
-from rosterkit.functions.text import lower_trim, remove_whitespace, strip_chars
+from rosterkit.functions.text import NO_BREAK_SPACE, lower_trim, remove_whitespace, strip_chars
 from rosterkit.plans.base import sql_amount, sql_text
 from rosterkit.sources.tables import read_table
 
-NO_BREAK_SPACE = "\u00a0"
-
 
 def successive_lines(deliveries: DataFrame, *columns: Column) -> DataFrame:
     """Per player and file, ``columns`` there (``new``) and in the player's file before (``old``).

@@ -2,10 +2,24 @@
 
 import pytest
 
-from rosterkit.plans import cleaning, feeds, jobs, lookups, merging, reports, transfers, views
+from rosterkit.plans import (
+    cleaning,
+    feeds,
+    history,
+    jobs,
+    lookups,
+    matching,
+    merging,
+    reports,
+    salary_log,
+    transfers,
+    views,
+)
 from tests.helpers import assert_matches_sql
 
-MODULES = (cleaning, lookups, merging, feeds, reports, transfers, jobs, views)
+MODULES = (
+    cleaning, lookups, merging, feeds, reports, transfers, jobs, views, history, matching, salary_log,
+)
 CASES = [
     (m, attr[: -len("_SQL")].lower())
     for m in MODULES
@@ -32,7 +46,7 @@ def test_view_query_plans_like_the_dataframe_query(spark, data_root):
     assert "TakeOrderedAndProject" in sql_plan and "BroadcastHashJoin" in sql_plan
 
 
-PLAN_CASES = [(m, n) for m, n in CASES if m is not jobs and n != "incremental_salary_merge"]
+PLAN_CASES = [(m, n) for m, n in CASES if m not in (jobs, history, salary_log) and n != "incremental_salary_merge"]
 
 
 @pytest.mark.parametrize("module, name", PLAN_CASES, ids=[n for _, n in PLAN_CASES])
