@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterkit.llm.arrow import counted_from, slices, utf8
 from rosterkit.llm.tables import documents
@@ -134,7 +135,16 @@ def train(texts: list[str], languages: list[str]) -> ByteNetwork:
     return network
 
 
-def train_on(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
+def shuffled(text: str, draw: np.random.Generator) -> str:
+    """The text with its letters dealt anew to the places of letters."""
+    letters = np.array([c for c in text if c.isalpha()], object)
+    order = iter(draw.permutation(letters).tolist())
+    return "".join(next(order) if c.isalpha() else c for c in text)
+
+
+def train_on(
+    docs: DataFrame, most: int = TEXTS_PER_LANGUAGE, with_noise: bool = False
+) -> ByteNetwork | None:
     """Train on a piece of up to ``most`` texts per ``lang``, chosen by a hash.
 
     Rows without text or language are left out; without any other there is no
@@ -146,6 +156,7 @@ def train_on(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | N
     place = F.pmod(chosen, F.greatest(F.length("text") - PIECE_CHARS, F.lit(1))).cast("int") + 1
     piece = F.substring(F.col("text"), place, F.lit(PIECE_CHARS))
     ranked = Window.partitionBy("lang").orderBy("chosen", "doc_id")
+    docs = docs.select("doc_id", "lang", "text")
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # One row per language, as many as the network has outputs.
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
@@ -160,15 +171,24 @@ def train_on(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | N
         .orderBy("lang", "rank")
         .collect()
     )
-    return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
+    if not sample:
+        return None
+    texts, names = [r["text"] for r in sample], [r["lang"] for r in sample]
+    if with_noise:
+        draw = np.random.default_rng(13)
+        texts += [shuffled(text, draw) for text in texts]
+        names += [UNKNOWN] * len(names)
+    return train(texts, names)
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the whole texts alone.
 
     Texts that are null or have no letter get ``und`` and score 0, and so does
-    every text without a network.
+    every text without a network. Columns of ``docs`` with these names are
+    replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     at = docs.columns.index("text")
     names = np.array([*(network.languages if network else []), UNKNOWN], object)
 
@@ -190,10 +210,8 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "lang_pred", "score"])
 
     has_letter: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.select("*", has_letter.alias("_has_letter")).mapInArrow(
-        predict, f"{kinds}, lang_pred string, score double"
-    )
+    schema = StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+    return docs.select("*", has_letter.alias("_has_letter")).mapInArrow(predict, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,8 @@ from rosterkit.llm.tokens import encoder, tokenizer_file
 
 CAPACITY = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Text bytes encoded at once, so that a worker stays small.
+ENCODED_BYTES = 1 << 20
 RUN = ["length", "first_rank", "last_rank", "first_sequence", "offset"]
 
 
@@ -61,26 +63,34 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return runs
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = False
+) -> DataFrame:
     """The pieces of each document: its ids and the end id, cut only where
-    longer than ``capacity``. Null and empty texts are one piece of one id."""
+    longer than ``capacity``. Null and empty texts are one piece of one id.
+
+    With ``with_ids`` each piece carries its ids as ``ids``.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=ENCODED_BYTES):
             ids, offsets = encoder(tokenizer, end_id).encode(batch.column(1))
             doc, piece, begin, end = _cut(offsets, capacity)
             raw = memoryview(ids.astype("<u4").tobytes())
             spans = zip(begin.tolist(), end.tolist(), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)),
-                    pa.array(begin - offsets[doc]), pa.array(end - begin),
-                    pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in spans], pa.int64()),
-                ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = {
+                "doc_id": batch.column(0).take(pa.array(doc)),
+                "piece": pa.array(piece.astype(np.int32)),
+                "start": pa.array(begin - offsets[doc]),
+                "length": pa.array(end - begin),
+                "ids_crc32": pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in spans], pa.int64()),
+            }
+            if with_ids:
+                cuts = pa.array(np.append(begin, len(ids)).astype(np.int32))
+                columns["ids"] = pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(cut, f"{PIECES}, ids array<int>" if with_ids else PIECES)
 
 
 def _cut(offsets: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
@@ -94,21 +104,24 @@ def _cut(offsets: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
+    """Add ``sequence_id`` and ``offset`` to pieces of the given ``length``.
 
-    Only the counts of the lengths, at most ``capacity`` rows, reach the
-    driver. An empty table stays empty.
+    Every row is placed by itself, whatever its ``doc_id``, so repeated ids and
+    rows without one lose nothing. Only the counts of the lengths, at most
+    ``capacity`` rows, reach the driver. An empty table stays empty.
     """
     spark = pieces.sparkSession
+    # Stored rows keep their numbers, so each has a key of its own.
+    pieces = stored(pieces).withColumn("row", F.monotonically_increasing_id())
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = pd.DataFrame(best_fit(counts, capacity), columns=RUN).astype("int64")
     plan = spark.createDataFrame(runs, ", ".join(f"{c} long" for c in RUN))
-    ranked = numbered(pieces, ["length"], ["doc_id", "piece"], sum(counts.values()), "rank")
+    ranked = numbered(pieces, ["length"], ["row"], sum(counts.values()), "rank")
     return (
         ranked.join(F.broadcast(plan), "length")
         .filter(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
-        .drop("rank", "first_rank", "last_rank", "first_sequence")
+        .drop("row", "rank", "first_rank", "last_rank", "first_sequence")
     )
 
 
@@ -116,24 +129,12 @@ def packed_sequences(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
     """The packed sequences themselves: ``sequence_id``, the ids of the
-    documents in it and its token ids, in order."""
+    documents in it and its token ids, in order.
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids, offsets = encoder(tokenizer, end_id).encode(batch.column(1))
-            doc, piece, begin, _ = _cut(offsets, capacity)
-            cuts = pa.array(np.append(begin, len(ids)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)),
-                    pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32))),
-                ],
-                ["doc_id", "piece", "ids"],
-            )
-
-    placed = pack(stored(token_pieces(docs, tokenizer, capacity, end_id)), capacity)
-    tokens = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, ids array<int>")
-    parts = placed.select("doc_id", "piece", "sequence_id", "offset").join(tokens, ["doc_id", "piece"])
+    Rows of ``docs`` without an id, or with an id that others have too, are
+    packed like all others.
+    """
+    parts = pack(token_pieces(docs, tokenizer, capacity, end_id, with_ids=True), capacity)
     # A sequence holds at most ``capacity`` ids, so its list is bounded.
     whole = parts.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
@@ -148,7 +149,7 @@ def packed_sequences(
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)
-    pieces = stored(token_pieces(documents(spark, folder), path, CAPACITY))
+    pieces = token_pieces(documents(spark, folder), path, CAPACITY)
     return pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

@@ -298,12 +298,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     # Repeated rows have one result.
     cut = with_repeats(docs).mapInArrow(clean, "doc_id long, _cut string").dropDuplicates(["doc_id"])
-    kept = docs.join(cut, "doc_id", "left").filter("_cut IS NULL OR _cut <> ''")
-    new = {"text": F.coalesce("_cut", "text")}
+    # Taken from its table, since ``docs`` may have a column of any name.
+    left = cut["_cut"]
+    new = {"text": F.coalesce(left, docs["text"])}
     if "n_chars" in docs.columns:
-        size = F.length("_cut").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("_cut").isNotNull(), size).otherwise(F.col("n_chars"))
-    return kept.withColumns(new).select(*docs.columns).unionByName(loose)
+        size = F.length(left).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(left.isNotNull(), size).otherwise(docs["n_chars"])
+    kept = docs.join(cut, docs["doc_id"] == cut["doc_id"], "left").filter(left.isNull() | (left != ""))
+    return kept.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns]).unionByName(loose)
 
 
 def repeated_document_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Stages of the corpus pipeline on invented documents."""
 
 import random
+import string
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,3 +41,42 @@ def test_rows_without_an_id_stay(spark):
 def test_documents_stay_when_none_has_a_language(spark):
     docs = documents(spark, [passage(0), "123 !", None, "été"]).withColumn("lang", F.lit(None).cast("string"))
     assert rows(corpus_pipeline.identified_languages(spark, docs, ""), "doc_id") == [(0,), (3,)]
+
+
+def test_random_letters_go_and_languages_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    draw = random.Random(4)
+    noise = ["".join(draw.choices(string.ascii_letters + "  ", k=draw.randint(150, 3000))) for _ in range(40)]
+    mixed = docs.unionByName(documents(spark, noise).withColumns({"doc_id": F.col("doc_id") + 10**9, "lang": F.lit(None)}))
+    kept = corpus_pipeline.identified_languages(spark, mixed, "")
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.filter("doc_id >= 1000000000").count() <= 1
+    assert kept.filter("doc_id < 1000000000").count() >= 0.998 * lettered
+
+
+# Names that the stages use themselves, and some that users might add.
+CLASHING = (
+    "texts", "score", "lang_pred", "_has_letter", "row", "_cut", "repeats", "kept", "component_id", "piece",
+    "start", "length", "ids", "rank", "sequence_id", "offset", "_bucket", "chosen", "a b",
+)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[n for n, _ in corpus_pipeline.STAGES])
+def test_stages_lose_no_row_and_clash_with_no_column(spark, scratch, name, stage):
+    items = spark.createDataFrame([(1, "some words of a test"), (2, None)], "item_id long, text string")
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [passage(k) for k in range(6)]
+    docs = documents(spark, texts, extra=CLASHING)
+    # Rows without an id, one id for two texts, and a repeated row.
+    lost = docs.filter("doc_id > 3").withColumn("doc_id", F.lit(None).cast("long"))
+    odd = docs.filter("doc_id < 3").unionByName(docs.filter("doc_id = 3").withColumn("doc_id", F.lit(2).cast("long")))
+    odd = odd.unionByName(lost).unionByName(docs.filter("doc_id = 0"))
+    found = stage(spark, odd, scratch)
+    if name == "sequence packing":
+        assert sum(len(r["doc_ids"]) for r in found.collect()) == 7
+    else:
+        assert found.columns == odd.columns
+        kept = sorted(r["text"] for r in found.collect())
+        repeated = [] if name == "near-duplicate removal" else [texts[0]]
+        assert kept == sorted(texts + repeated)
+    assert stage(spark, odd.limit(0), scratch).count() == 0

@@ -15,14 +15,13 @@ from rosterkit.llm.wavelet import WaveletMatrix
 from tests.llm.helpers import documents, rows, saved
 
 TEXTS = [
-    "", None, " ", "one two  three\n\nfour", "it's  Ünïcode é ,x", "<|endoftext|> plain", "a" * 3000,
+    "", None, " ", "one two  three\n\nfour", "a <|endoftext|> b<|endoftext|>c <| d", "it's  Ünïcode é ,x", "<|endoftext|> plain", "a" * 3000,
     "word " * 5000, "same text", "same text", "tab\tand  no-break", "x.y,z! '' ''s",
 ]
 
 
 def encoded(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
 
 
