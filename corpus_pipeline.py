@@ -16,18 +16,28 @@ from rosterkit.llm.tables import documents
 from rosterkit.llm.tokens import tokenizer_file
 from rosterkit.sources.tables import read_table, run_folder
 
+# A text is in no language if the network is this sure and has this much to read.
+NO_LANGUAGE, LEAST_CHARS = 0.9, 100
+
 
 def identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a known language; those without any letters go.
+    """Keep documents in a known language.
 
-    The network learns from the documents that carry a language. If none does,
-    there is no network, and every document with letters stays.
+    The network learns from the documents that carry a language, and from
+    their letters in random order what is none. Texts of 100 characters or
+    more that it takes for the latter with a probability of 0.9 go, and so do
+    those without any letters. If no document carries a language there is no
+    network, and every document with letters stays.
     """
-    network = languages.train_on(docs)
+    docs = docs.filter(F.col("text").rlike(r"\p{L}"))
+    network = languages.train_on(docs, with_noise=True)
     if network is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, network)
-    return found.filter(found["lang_pred"] != languages.UNKNOWN).select(*docs.columns)
+        return docs
+    # Whole rows travel as one column, so their names cannot clash.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = languages.identify(rows, network)
+    certain = (F.col("score") >= NO_LANGUAGE) & (F.length("text") >= LEAST_CHARS)
+    return found.filter((F.col("lang_pred") != languages.UNKNOWN) | ~certain).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
