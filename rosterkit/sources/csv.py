@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterkit.functions.text import column
+from rosterkit.sources.split_csv import CsvFiles, broken_records, csv_records, parse_records
 
 # Options shared by readers and writers: RFC 4180 quoting and UTF-8.
 CSV_FORMAT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -44,24 +45,38 @@ def read_csv(
     multiline: bool = True,
     keep_empty: bool = True,
     partitions: Sequence[str] = (),
+    where: Column | None = None,
     **options: str,
 ) -> DataFrame:
     """Read CSV files with a header line; every column is text named by the header.
 
-    ``multiline`` lets quoted values hold line breaks. Each file is then read
-    by one task, so write many files rather than one for large inputs. With
+    ``multiline`` lets quoted values hold line breaks. Spark itself then reads
+    each file by one task. So the quotes are counted first: files without such
+    line breaks are read in parts, and so are large files with them, if their
+    quotes follow RFC 4180 (values with quotes are quoted, and theirs doubled).
+    With
     ``keep_empty`` a quoted empty field reads as the empty string and only an
     unquoted empty field as null, so tables written by :func:`write_csv` come
     back exactly. ``partitions`` names partition columns, whose values come
-    from folder names and are left as they are.
+    from folder names and are left as they are; ``where`` picks folders by them,
+    and files of other folders are never opened.
     """
-    settings = {"header": "true", "inferSchema": "false", "multiLine": str(multiline).lower()}
+    typed = [f for f in schema.fields if f.name in partitions] if isinstance(schema, StructType) else []
+    files = CsvFiles(path, typed, where)
+    broken, in_parts = broken_records(spark, files) if multiline else (False, False)
+    settings = {"header": "true", "inferSchema": "false", "multiLine": str(broken and not in_parts).lower()}
     if keep_empty:
         settings["emptyValue"] = EMPTY_MARK
     reader = spark.read.options(**CSV_FORMAT).options(**settings).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    if in_parts:
+        records = csv_records(spark, files)
+        names = [c for c in df.columns if c not in records.columns]
+        df = parse_records(records, names, {**CSV_FORMAT, **settings, **options}).select(*map(column, df.columns))
+    elif where is not None:
+        df = df.filter(where)
     if not keep_empty:
         return df
     text = [
@@ -158,7 +173,7 @@ def read_partition(
     the partition column prunes the listing, so no file of another folder is
     opened; a value without a folder gives no rows.
     """
-    return read_csv(spark, path, schema=schema, partitions=[by]).filter(column(by) == value)
+    return read_csv(spark, path, schema=schema, partitions=[by], where=column(by) == value)
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -237,12 +252,20 @@ def read_csv_by_header(
     finally:
         headers.unpersist()
 
-    source = F.col("_metadata.file_path")
+    files_read = CsvFiles(path)
+    broken, in_parts = broken_records(spark, files_read) if multiline and accepted else (False, False)
+    settings = {**CSV_FORMAT, "header": "true", "multiLine": str(broken).lower()}
+    # Large files with line breaks in their values are put together once for all layouts.
+    records = csv_records(spark, files_read) if in_parts else None
+    source = F.col("_metadata.file_path" if records is None else "__file")
     parts = []
     for line in accepted:
         found = names[line]
         unique = [n if n not in found[:i] else f"{n}__{i}" for i, n in enumerate(found)]
-        part = read_csv(spark, path, schema=text_schema(unique), multiline=multiline, keep_empty=False)
+        if records is None:
+            part = spark.read.options(**settings).schema(text_schema(unique)).csv(path)
+        else:
+            part = parse_records(records, unique, settings)
         if line in files:
             part = part.filter(source.isin(files[line]))
         elif files:
