@@ -10,6 +10,7 @@ from rosterkit.plans import (
     lookups,
     matching,
     merging,
+    player_updates,
     reports,
     salary_log,
     transfers,
@@ -18,7 +19,8 @@ from rosterkit.plans import (
 from tests.helpers import assert_matches_sql
 
 MODULES = (
-    cleaning, lookups, merging, feeds, reports, transfers, jobs, views, history, matching, salary_log,
+    cleaning, lookups, merging, feeds, reports, transfers, jobs, views, history, matching, player_updates,
+    salary_log,
 )
 CASES = [
     (m, attr[: -len("_SQL")].lower())
@@ -46,7 +48,10 @@ def test_view_query_plans_like_the_dataframe_query(spark, data_root):
     assert "TakeOrderedAndProject" in sql_plan and "BroadcastHashJoin" in sql_plan
 
 
-PLAN_CASES = [(m, n) for m, n in CASES if m not in (jobs, history, salary_log) and n != "incremental_salary_merge"]
+PLAN_CASES = [
+    (m, n) for m, n in CASES
+    if m not in (jobs, history, salary_log) and n not in ("incremental_salary_merge", "player_update_job")
+]
 
 
 @pytest.mark.parametrize("module, name", PLAN_CASES, ids=[n for _, n in PLAN_CASES])
