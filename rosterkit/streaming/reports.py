@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,19 +15,23 @@ from rosterkit.operators.cleanse import clean_table
 from rosterkit.operators.lookup import enrich_players
 from rosterkit.operators.reports import ascending, descending, top_k
 from rosterkit.operators.updates import utc_day
+from rosterkit.streaming.results import StreamResults
 from rosterkit.streaming.sinks import BATCH, foreach_batch_writer, latest_rows, read_batches
 
 
+COUNTS = "day date, continent string, updates long, total_salary decimal(30,2)"
+
+
 def _start(
     frame: DataFrame,
-    changes: str,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool,
     processing_time: str | None,
 ) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(foreach_batch_writer(changes, files=1))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -51,7 +57,7 @@ def start_nationality_totals(
     """
     cleaned = clean_table(enrich_players(players, lookup))
     totals = cleaned.groupBy("nationality").agg(F.sum("value").alias("total_value"))
-    return _start(totals, changes, checkpoint, available_now, processing_time)
+    return _start(totals, foreach_batch_writer(changes, files=1), checkpoint, available_now, processing_time)
 
 
 def current_top_countries(spark: SparkSession, changes: str, k: int = 3) -> DataFrame:
@@ -64,9 +70,14 @@ def current_top_countries(spark: SparkSession, changes: str, k: int = 3) -> Data
     return top_k(current, [descending("total_value"), ascending("nationality")], k)
 
 
+def update_counts(spark: SparkSession, root: str, compact_after: int = 20) -> StreamResults:
+    """A compacted store for the counts of :func:`start_update_counts_by_day`."""
+    return StreamResults(spark, root, ["day", "continent"], COUNTS, compact_after)
+
+
 def start_update_counts_by_day(
     updates: DataFrame,
-    changes: str,
+    changes: str | StreamResults,
     checkpoint: str,
     *,
     allowed_lateness: str = "22 days",
@@ -78,7 +89,8 @@ def start_update_counts_by_day(
     Redeliveries are dropped by update id within the watermark, which trails
     the newest ``updated_at`` by ``allowed_lateness``; day groups older than
     the watermark are final and leave the state store. Every batch appends
-    the groups it changed to ``changes``. Updates later than the watermark are
+    the groups it changed to ``changes``, a folder or a store that is compacted
+    as it grows. Updates later than the watermark are
     not counted; :func:`updates_too_late` says how many there were.
     """
     rows = (
@@ -93,7 +105,8 @@ def start_update_counts_by_day(
     out = counts.select(
         utc_day(F.col("w.start")).alias("day"), "continent", "updates", "total_salary"
     )
-    return _start(out, changes, checkpoint, available_now, processing_time)
+    write = changes.write if isinstance(changes, StreamResults) else foreach_batch_writer(changes, files=1)
+    return _start(out, write, checkpoint, available_now, processing_time)
 
 
 def updates_too_late(query: StreamingQuery) -> int:
@@ -110,10 +123,10 @@ def updates_too_late(query: StreamingQuery) -> int:
     )
 
 
-def current_update_counts(spark: SparkSession, changes: str) -> DataFrame:
+def current_update_counts(spark: SparkSession, changes: str | StreamResults) -> DataFrame:
     """Per day and continent, the counts as of the last finished batch."""
-    schema = f"day date, continent string, updates long, total_salary decimal(30,2), {BATCH} long"
-    log = read_batches(spark, changes, schema)
-    return latest_rows(log, ["day", "continent"]).select(
-        "day", "continent", "updates", F.col("total_salary").cast(DoubleType()).alias("total_salary")
-    )
+    if isinstance(changes, StreamResults):
+        latest = changes.read()
+    else:
+        latest = latest_rows(read_batches(spark, changes, f"{COUNTS}, {BATCH} long"), ["day", "continent"])
+    return latest.withColumn("total_salary", F.col("total_salary").cast(DoubleType()))

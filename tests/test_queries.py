@@ -15,12 +15,13 @@ from rosterkit.plans import (
     salary_log,
     transfers,
     views,
+    withdrawals,
 )
 from tests.helpers import assert_matches_sql
 
 MODULES = (
     cleaning, lookups, merging, feeds, reports, transfers, jobs, views, history, matching, player_updates,
-    salary_log,
+    salary_log, withdrawals,
 )
 CASES = [
     (m, attr[: -len("_SQL")].lower())
