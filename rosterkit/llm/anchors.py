@@ -9,17 +9,21 @@ anchor; such a run of windows and the bytes under it is a stretch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from rosterkit.llm.arrow import POWERS, byte_values, mixed
+from rosterkit.llm.arrow import POWERS, byte_values, counted_from, mixed
 
 LENGTH, GRAM = 100, 32
 
 # Bits that hold a place within one batch of texts; the rest hold a hash.
 PLACE_BITS = 28
 
+# Stretches whose windows are held at once.
+RUNS_AT_ONCE = 4096
+
 
 @dataclass
 class Stretches:
@@ -81,3 +85,25 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
         text, start - offsets[text], stop - start, at - start,
         hashes[at].view(np.int64), whole.view(np.int64),
     )
+
+
+def windows(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> Iterator[Stretches]:
+    """Each window of some stretches as a stretch of its own, a few thousand stretches at once.
+
+    ``runs`` has a row for each stretch: text, start, count, place and gram, in
+    the order of the texts. A window's ``gram`` is a hash of all its bytes, and
+    ``whole`` one of its anchor's gram and the anchor's place in it.
+    """
+    up, down = POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(byte_values(False)[data] * up[:-1], out=sums[1:])
+    for k in range(0, len(runs), RUNS_AT_ONCE):
+        some = runs[k : k + RUNS_AT_ONCE]
+        count = some[:, 2]
+        inner = counted_from(count)
+        text, start, _, place, gram = np.repeat(some, count, axis=0).T
+        start, place = start + inner, place - inner
+        at = start + offsets[text]
+        own = mixed((sums[at + LENGTH] - sums[at]) * down[at])
+        whole = mixed(gram.astype(np.uint64) ^ mixed(place.astype(np.uint64)))
+        yield Stretches(text, start, np.ones(len(text), np.int64), place, own.view(np.int64), whole.view(np.int64))

@@ -7,6 +7,8 @@ stays. Windows are brought together by their anchors (see :mod:`anchors`):
    but the first are repeats as a whole.
 2. Where different stretches share a gram, their bytes are compared: a suffix
    array of what they have in common puts equal windows side by side.
+   If very many share it, as around a passage that is everywhere, each of their
+   windows is dealt by its own hash instead, so that many tasks take part.
 3. The repeats go back to their documents and their bytes are removed.
 
 The text itself is dealt once, by document.
@@ -24,17 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.anchors import GRAM, LENGTH, stretches
+from rosterkit.llm.anchors import LENGTH, Stretches, stretches, windows
 from rosterkit.llm.arrow import slices, utf8
 from rosterkit.llm.suffix_array import suffix_array
 from rosterkit.llm.tables import documents, stored
 
 # A run of windows: the document, its first window and how many. ``gram`` is
-# set while the run must still be compared by its bytes.
-RUNS = "doc_id long, start int, count int, place int, gram long"
-FOUND = f"{RUNS}, whole long, done boolean"
+# set while the run must still be compared, by its bytes or, if many different
+# stretches share the gram (``crowded``), window by window.
+RUN = "doc_id long, start int, count int, place int, gram long"
+RUNS = f"{RUN}, crowded boolean"
+FOUND = f"{RUN}, whole long, done boolean"
 REPEATS = "array<struct<start:int,count:int>>"
-BYTES = "gram long, doc_id long, start int, place int, bytes binary"
+BYTES = f"{FOUND}, bytes binary"
+# Most different stretches of one gram that one task compares by their bytes.
+CROWD = 1000
 
 
 def _table(names: str, *columns) -> pa.RecordBatch:
@@ -53,31 +59,34 @@ def _firsts(doc, start, gram, whole) -> tuple[np.ndarray, np.ndarray]:
     return order[place], first[place]
 
 
+def _reduced(doc: np.ndarray, s: Stretches) -> pa.RecordBatch:
+    """The stretches of a slice, as ``FOUND``. Repeats within it are settled at once,
+    so a passage that is everywhere sends one row per slice to its gram's task."""
+    order, first = _firsts(doc, s.start, s.gram, s.whole)
+    back = np.argsort(order)
+    order, done = order[back], ~first[back]
+    text, start, count, place, gram, whole, doc = (
+        c[order] for c in (s.text, s.start, s.count, s.place, s.gram, s.whole, doc)
+    )
+    # Neighbouring repeats become one run; each goes to a task by its own place.
+    lead = np.ones(len(done), bool)
+    lead[1:] = ~(done[1:] & done[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1]))
+    count = np.add.reduceat(count, np.flatnonzero(lead))
+    gram = np.where(done, doc * 1_000_003 + start, gram)
+    kept = [c[lead].astype(t) for c, t in ((doc, "i8"), (start, "i4"))]
+    return _table(
+        "doc_id start count place gram whole done", *kept, count.astype(np.int32),
+        place[lead].astype(np.int32), gram[lead], whole[lead], done[lead],
+    )
+
+
 def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of the texts. Repeats within a slice are settled at once, so a
-    passage that is everywhere sends one row per slice to its gram's task."""
+    """The stretches of the texts."""
     for batch in slices(batches):
         doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
         s = stretches(*utf8(batch.column(1)))
-        if not len(s.text):
-            continue
-        doc = doc_ids[s.text]
-        order, first = _firsts(doc, s.start, s.gram, s.whole)
-        back = np.argsort(order)
-        order, done = order[back], ~first[back]
-        text, start, count, place, gram, whole, doc = (
-            c[order] for c in (s.text, s.start, s.count, s.place, s.gram, s.whole, doc)
-        )
-        # Neighbouring repeats become one run; each goes to a task by its own place.
-        lead = np.ones(len(done), bool)
-        lead[1:] = ~(done[1:] & done[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1]))
-        count = np.add.reduceat(count, np.flatnonzero(lead))
-        gram = np.where(done, doc * 1_000_003 + start, gram)
-        kept = [c[lead].astype(t) for c, t in ((doc, "i8"), (start, "i4"))]
-        yield _table(
-            "doc_id start count place gram whole done", *kept, count.astype(np.int32),
-            place[lead].astype(np.int32), gram[lead], whole[lead], done[lead],
-        )
+        if len(s.text):
+            yield _reduced(doc_ids[s.text], s)
 
 
 def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,41 +97,50 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
     doc, start, count, place, gram, whole = (table.column(k).to_numpy() for k in range(6))
     done = table.column(6).to_numpy(zero_copy_only=False)
+    names = "doc_id start count place gram crowded"
     yield _table(
-        "doc_id start count place gram", doc[done], start[done], count[done], place[done],
-        pa.nulls(int(done.sum()), pa.int64()),
+        names, doc[done], start[done], count[done], place[done],
+        pa.nulls(int(done.sum()), pa.int64()), np.zeros(int(done.sum()), bool),
     )
     doc, start, count, place, gram, whole = (c[~done] for c in (doc, start, count, place, gram, whole))
     order, first = _firsts(doc, start, gram, whole)
     if not len(order):
         return
     group = np.cumsum(np.concatenate([[0], np.diff(gram[order]) != 0]))
-    several = np.bincount(group, first)[group] > 1
-    kept = order[~first | several]
-    opened = (first & several)[~first | several]
+    different = np.bincount(group, first)[group]
+    chosen = ~first | (different > 1)
+    kept = order[chosen]
     yield _table(
-        "doc_id start count place gram", doc[kept], start[kept], count[kept], place[kept],
-        pa.array(gram[kept], mask=~opened),
+        names, doc[kept], start[kept], count[kept], place[kept],
+        pa.array(gram[kept], mask=~first[chosen]), (first & (different > CROWD))[chosen],
     )
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes under each open run of a document."""
+    """What must still be compared: the bytes under each open run of a document,
+    or the windows of a crowded one, each as a stretch of its own."""
     for batch in slices(batches):
         data, offsets = utf8(batch.column(1))
-        raw, rows = data.tobytes(), []
-        for d, (doc_id, runs) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+        doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+        raw, rows, crowded = data.tobytes(), [], []
+        for d, (doc_id, runs) in enumerate(zip(doc_ids.tolist(), batch.column(2).to_pylist(), strict=True)):
             for r in runs or ():
-                if r["gram"] is not None:
+                if r["crowded"]:
+                    crowded.append((d, r["start"], r["count"], r["place"], r["gram"]))
+                elif r["gram"] is not None:
                     begin = int(offsets[d]) + r["start"]
                     text = raw[begin : begin + r["count"] + LENGTH - 1]
-                    rows.append((r["gram"], doc_id, r["start"], r["place"], text))
+                    rows.append((doc_id, r["start"], r["count"], r["place"], r["gram"], text))
         if rows:
-            gram, doc, start, place, text = zip(*rows, strict=True)
+            doc, start, count, place, gram, text = zip(*rows, strict=True)
+            small = [np.array(c, np.int32) for c in (start, count, place)]
             yield _table(
-                "gram doc_id start place bytes", gram, doc,
-                np.array(start, np.int32), np.array(place, np.int32), text,
+                "doc_id start count place gram whole done bytes", doc, *small, gram,
+                pa.nulls(len(rows), pa.int64()), np.zeros(len(rows), bool), text,
             )
+        for s in windows(data, offsets, np.array(sorted(crowded), np.int64)) if crowded else ():
+            found = _reduced(doc_ids[s.text], s)
+            yield found.append_column("bytes", pa.nulls(found.num_rows, pa.binary()))
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -191,11 +209,17 @@ def repeated_windows(found: list[tuple[int, int, int, bytes]]) -> list[tuple[int
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the stretches of each gram that a task holds."""
-    groups = defaultdict(set)
+    """Compare the stretches of each gram that a task holds; settle single windows."""
+    groups, single = defaultdict(set), []
     for batch in batches:
-        for gram, *stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        alone = pc.is_null(batch.column("bytes"))
+        single.append(batch.filter(alone))
+        whole = batch.filter(pc.invert(alone)).select(["gram", "doc_id", "start", "place", "bytes"])
+        for gram, *stretch in zip(*(c.to_pylist() for c in whole.columns), strict=True):
             groups[gram].add(tuple(stretch))
+    for found in _settle(single):
+        # Windows of equal hashes but different grams are not repeats.
+        yield found.filter(pc.is_null(found.column("gram"))).select(["doc_id", "start", "count"])
     for found in groups.values():
         if repeats := repeated_windows(list(found)):
             doc, start, count = zip(*repeats, strict=True)
@@ -210,7 +234,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     rows = texts.mapInArrow(_find, FOUND).repartition("gram").mapInArrow(_settle, RUNS)
     known = stored(
-        rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "place", "gram")).alias("runs"))
+        rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "place", "gram", "crowded")).alias("runs"))
     )
     # Read twice below in one form, so that Spark deals the texts out once.
     matched = texts.join(known, "doc_id", "left").select("doc_id", "text", "runs")
