@@ -39,8 +39,9 @@ RUNS = f"{RUN}, crowded boolean"
 FOUND = f"{RUN}, whole long, done boolean"
 REPEATS = "array<struct<start:int,count:int>>"
 BYTES = f"{FOUND}, bytes binary"
-# Most different stretches of one gram that one task compares by their bytes.
-CROWD = 1000
+# Most different stretches of one gram that one task compares by their bytes, which
+# takes it about two seconds. Dealing them by window sends some 35 rows for each.
+CROWD = 10_000
 
 
 def _table(names: str, *columns) -> pa.RecordBatch:

@@ -58,16 +58,15 @@ def test_matches_the_search_over_all_windows(spark, parts):
     assert rows(repeated_text.repeat_digests(docs)) == searched(enumerate(texts))
 
 
-@pytest.mark.parametrize("parts", [2, 9])
-def test_passage_with_many_surroundings(spark, parts):
+def test_passage_with_many_surroundings(spark):
     """Invented texts around one passage, which is too short to be a repeat by itself."""
     draw = random.Random(4)
     letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
-    passage, ends = letters(94), [letters(9) for _ in range(60)]
-    texts = [letters(20) + draw.choice(ends) + passage + draw.choice(ends) + letters(20) for _ in range(2500)]
+    passage, ends = letters(94), [letters(9) for _ in range(150)]
+    texts = [letters(9) + draw.choice(ends) + passage + draw.choice(ends) + letters(9) for _ in range(12_000)]
     # Every other text goes on as a text before it does.
     texts += [draw.choice(texts)[k % 40 :] + letters(5) for k in range(300)]
-    docs = documents(spark, texts).repartition(parts)
+    docs = documents(spark, texts).repartition(9)
     runs = docs.select("doc_id", "text").mapInArrow(repeated_text._find, repeated_text.FOUND)
     crowded = runs.repartition("gram").mapInArrow(repeated_text._settle, repeated_text.RUNS).filter("crowded")
     assert crowded.count() > repeated_text.CROWD
