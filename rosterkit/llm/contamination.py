@@ -9,6 +9,7 @@ shorter item, that is read completely marks its words as hit.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from uuid import uuid4
@@ -27,6 +28,8 @@ from rosterkit.sources.tables import read_table
 WINDOW = 10
 # Most item words in one automaton; more items take several, one after another.
 AUTOMATON_WORDS = 200_000
+# Automata that a worker keeps; one of that many words takes about 26 MB.
+KEPT_AUTOMATA = 10
 
 # Letters, digits and all characters beyond ASCII form words.
 WORD_BYTES = np.zeros(256, bool)
@@ -55,16 +58,22 @@ class SuffixAutomaton:
             last = 0
             for code in codes:
                 last = self._extend(last, code)
-        self.whole: dict[int, set] = {}  # items with the window that ends in a state
+        self._pack()
+        self.names = [item for item, _ in coded]
+        self.holder = array("i", [-1]) * len(self.link)  # item with the window that ends in a state
+        self.shared: dict[int, set] = {}  # items of the windows that several hold
         self.short: dict[int, list] = {}  # (words, item) of shorter items, by state
         pairs = set()
-        for item, codes in coded:
+        for number, (item, codes) in enumerate(coded):
             pairs.update(a * len(self.vocabulary) + b for a, b in zip(codes, codes[1:]))
             state = matched = 0
             for code in codes:
                 state, matched = self.step(state, matched, code)
                 if matched == window:
-                    self.whole.setdefault(state, set()).add(item)
+                    if self.holder[state] < 0:
+                        self.holder[state] = number
+                    elif (other := self.names[self.holder[state]]) != item:
+                        self.shared.setdefault(state, {other}).add(item)
             if len(codes) < window:
                 self.short.setdefault(state, []).append((matched, item))
         self.pairs = np.array(sorted(pairs), np.int64)
@@ -102,14 +111,31 @@ class SuffixAutomaton:
             last = self.link[last]
         return copy
 
+    def _pack(self) -> None:
+        """Move the finished states to flat arrays; most have one next word, the others keep a table."""
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        single = [next(iter(moves.items())) if len(moves) == 1 else (-1, 0) for moves in self.next]
+        self.word, self.after = (array("i", column) for column in zip(*single, strict=True))
+        self.branches = {state: moves for state, moves in enumerate(self.next) if len(moves) > 1}
+        del self.next
+
+    def _move(self, state: int, code: int) -> int:
+        """The state after reading a word, or 0 where no item goes on with it."""
+        if self.word[state] == code:
+            return self.after[state]
+        moves = self.branches.get(state)
+        return moves.get(code, 0) if moves else 0
+
     def step(self, state: int, matched: int, code: int) -> tuple[int, int]:
         """Read a word: the state and length, at most a window, of the longest match."""
-        while state and code not in self.next[state]:
+        after = self._move(state, code)
+        while state and not after:
             state = self.link[state]
             matched = self.length[state]
-        if code not in self.next[state]:
+            after = self._move(state, code)
+        if not after:
             return 0, 0
-        state, matched = self.next[state][code], min(matched + 1, self.window)
+        state, matched = after, min(matched + 1, self.window)
         while self.length[self.link[state]] >= matched:
             state = self.link[state]
         return state, matched
@@ -144,7 +170,7 @@ class SuffixAutomaton:
                 state, matched = self.step(state, matched, code)
                 if matched == self.window:
                     hit[k - matched : k] = True
-                    items |= self.whole[state]
+                    items |= self.shared.get(state) or {self.names[self.holder[state]]}
                 suffix = state if self.short else 0
                 while suffix > 0:
                     for length, item in self.short.get(suffix, ()):
@@ -174,9 +200,9 @@ _built: dict[str, SuffixAutomaton] = {}
 
 
 def _automaton(name: str, group: Broadcast, window: int) -> SuffixAutomaton:
-    """The worker's automaton of a group; it keeps two at most."""
+    """The worker's automaton of a group; it is built again only beyond ``KEPT_AUTOMATA``."""
     if name not in _built:
-        while len(_built) > 1:
+        while len(_built) >= KEPT_AUTOMATA:
             _built.pop(next(iter(_built)))
         _built[name] = SuffixAutomaton(group.value, window)
     return _built[name]

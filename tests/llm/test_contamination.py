@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -80,3 +81,10 @@ def test_no_items(spark):
     items = spark.createDataFrame([], "item_id string, text string")
     assert rows(contamination.contamination(documents(spark, ["a b"]), items), "n_hit", "items") == [(0, [])]
     assert contamination.word_hashes(pa.array([], pa.string()))[0].size == 0
+
+
+def test_automata_of_several_groups_are_built_once(monkeypatch):
+    monkeypatch.setattr(contamination, "_built", {})
+    groups = {n: SimpleNamespace(value=[(n, contamination.word_hashes(pa.array([f"{n} x"]))[0])]) for n in "abcd"}
+    first = {n: contamination._automaton(n, group, 10) for n, group in groups.items()}
+    assert all(contamination._automaton(n, group, 10) is first[n] for n, group in groups.items())
