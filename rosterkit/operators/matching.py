@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterkit.functions.codes import strip_apostrophes
 from rosterkit.functions.text import column
 from rosterkit.operators.cleanse import TEXT_COLUMNS
-from rosterkit.operators.joins import fits_broadcast, keys_equal, maybe_broadcast, prefixed
+from rosterkit.operators.joins import by_possible_partner, fits_broadcast, keys_equal, maybe_broadcast, prefixed
 
 # What a player keeps from one update to the next, and what changes.
 DETAILS = ("age", "score", "value")
@@ -21,11 +21,13 @@ def known_players(players: DataFrame, updates: DataFrame | None = None) -> DataF
     """The distinct players of cleaned player rows, known by their six values.
 
     With ``updates``, only players whose name, nationality and club some
-    update has are needed. If the updates are few, the others are dropped
-    before any row is shuffled.
+    update has are needed. The others are dropped before any row is shuffled,
+    all of them if the updates are few, else nearly all.
     """
     rows = players.select(*VALUES)
-    if updates is not None and fits_broadcast(updates):
+    if updates is not None and not fits_broadcast(updates):
+        rows, _ = by_possible_partner(rows, updates, TEXT_COLUMNS)
+    elif updates is not None:
         tag = "__named_"
         named = prefixed(updates.select(*TEXT_COLUMNS).distinct(), tag)
         same_names = keys_equal(TEXT_COLUMNS, [tag + c for c in TEXT_COLUMNS], null_safe=True)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.operators.cleanse import TEXT_COLUMNS, comparable_players
+from rosterkit.operators.joins import by_possible_partner
 from rosterkit.operators.matching import AMBIGUOUS, CHANGED, DETAILS, VALUES, known_players, match_players
 from rosterkit.operators.updates import dedupe_updates, value_periods
 from rosterkit.plans import base
 from rosterkit.plans.base import sql_amount, sql_cleaned_player
 from rosterkit.plans.matching import MATCHED_UPDATES_SQL
 from rosterkit.sources.parts import PartStore
-from rosterkit.sources.tables import run_folder
+from rosterkit.sources.tables import run_folder, staging_folder
 
 # What updates change, each value by itself.
 CHANGING = (*DETAILS, "salary")
@@ -81,6 +82,12 @@ class PlayerTable:
         state = self._players()
         rows = cleaned_updates(updates)
         owned = owned_updates(rows, known_players(state.filter("known"), rows))
+        with staging_folder(self.spark) as folder:
+            # Matched once, though read several times.
+            owned.write.parquet(folder)
+            self._update(state, self.spark.read.schema(owned.schema).parquet(folder), rows.columns)
+
+    def _update(self, state: DataFrame, owned: DataFrame, columns: list[str]) -> None:
         stamps = [
             F.when(F.col(c).isNotNull(), F.struct("updated_at", "update_id", c)).alias(f"last_{c}") for c in CHANGING
         ]
@@ -88,8 +95,11 @@ class PlayerTable:
             *[F.col(f"player.{c}") for c in VALUES], "known", F.lit(None).alias("own_salary"), *stamps
         )
         latest = [F.max(c).alias(c) for c in ("own_salary", *[f"last_{c}" for c in CHANGING])]
-        unclear = owned.filter(F.col("player").isNull()).select(*rows.columns)
-        self._commit(state.unionByName(news).groupBy(*VALUES, "known").agg(*latest), unclear)
+        unclear = owned.filter(F.col("player").isNull()).select(*columns)
+        # Players that no update names stay as they are, and are not shuffled.
+        touched, others = by_possible_partner(state, news, [*VALUES, "known"])
+        changed = touched.unionByName(news).groupBy(*VALUES, "known").agg(*latest)
+        self._commit(changed.unionByName(others), unclear)
 
     def _commit(self, players: DataFrame, unclear: DataFrame | None) -> None:
         before = self.store.state()
@@ -181,7 +191,8 @@ def club_wage_costs(
     """What each club spends on wages in each month from ``first`` to ``last`` (UTC)."""
     players = known_salaries(comparable_players(base.player_rows(spark, folder)))
     updates = cleaned_updates(base.salary_updates(spark, folder))
-    return wage_costs(players, owned_updates(updates, players.select(*VALUES)), month_starts(first, last))
+    known = known_players(comparable_players(base.player_rows(spark, folder)), updates)
+    return wage_costs(players, owned_updates(updates, known), month_starts(first, last))
 
 
 # --- SQL of the results (DuckDB) -------------------------------------------------
