@@ -5,8 +5,8 @@ Player files carry amounts as text such as ``€12M``, ``€7.5M``, ``€450K``
 its suffix become one scientific-notation literal (``7.5E6``) that is cast to
 the decimal type in a single step, so the result is rounded half up exactly
 once and an amount too large for the type becomes null under ANSI mode too.
-The text is checked against the amount shape once; the suffix is then
-rewritten in place, which costs less than extracting number and suffix.
+Most texts are amounts once their euro sign is gone. Only the others are searched
+for characters to leave out, which takes longer than all the rest.
 """
 
 from __future__ import annotations
@@ -34,11 +34,16 @@ LEGACY_AMOUNT_SHAPE = "^([0-9]+)([MK]?)$"
 SUFFIX_EXPONENTS = {"M": "E6", "K": "E3"}
 
 
-def _scaled(text: Column, shape: str) -> Column:
-    literal = text
-    for letter, exp in SUFFIX_EXPONENTS.items():
-        literal = F.regexp_replace(literal, letter + "$", exp)
-    return F.when(text.rlike(shape), literal.try_cast(AMOUNT_TYPE))
+def _scaled(c: Column, noise: str, shape: str) -> Column:
+    def amount(text: Column) -> Column:
+        # The shape allows one letter at most, at the end.
+        for letter, exp in SUFFIX_EXPONENTS.items():
+            text = F.replace(text, F.lit(letter), F.lit(exp))
+        return text.try_cast(AMOUNT_TYPE)
+
+    plain, cleared = F.translate(c, "€", ""), F.regexp_replace(c, noise, "")
+    # "$" would also match before a line feed at the end.
+    return F.when(plain.rlike(shape.replace("$", r"\z")), amount(plain)).when(cleared.rlike(shape), amount(cleared))
 
 
 def parse_amount(c: str | Column) -> Column:
@@ -47,7 +52,7 @@ def parse_amount(c: str | Column) -> Column:
     ``€7.5M`` is 7500000.00, ``-€3K`` is -3000.00 and ``€1,200K`` is
     1200000.00. Lower-case suffixes, ``n/a``, ``€M`` and empty text are null.
     """
-    return _scaled(F.regexp_replace(column(c), AMOUNT_NOISE, ""), AMOUNT_SHAPE)
+    return _scaled(column(c), AMOUNT_NOISE, AMOUNT_SHAPE)
 
 
 def parse_legacy_amount(c: str | Column) -> Column:
@@ -56,7 +61,7 @@ def parse_legacy_amount(c: str | Column) -> Column:
     This legacy reading drops points and signs, so ``€95.5M`` is 955000000
     and ``-€3K`` is 3000; it reproduces figures of reports made that way.
     """
-    return _scaled(F.regexp_replace(column(c), NON_ALNUM, ""), LEGACY_AMOUNT_SHAPE)
+    return _scaled(column(c), NON_ALNUM, LEGACY_AMOUNT_SHAPE)
 
 
 def parse_whole_number(c: str | Column) -> Column:

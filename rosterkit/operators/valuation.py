@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +37,11 @@ class ValueModel:
         rows there is no model.
         """
         terms = _terms() | {"ln_value": F.ln(F.when(F.col("value") > 0, F.col("value").cast("double")))}
-        rows = players.select(*[c.alias(n) for n, c in terms.items()]).dropna()
         names = [*terms]
+        # Incomplete rows become null as a whole. A filter would read every amount several times.
+        complete = reduce(lambda a, b: a & b, (F.col(n).isNotNull() for n in names))
+        rows = players.select("age", "score", "value").select(*[c.alias(n) for n, c in terms.items()])
+        rows = rows.select(*[F.when(complete, F.col(n)).alias(n) for n in names])
         pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
         found = rows.agg(
             F.struct(*[F.avg(n) for n in names]).alias("means"),
