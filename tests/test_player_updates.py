@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rosterkit.operators.cleanse import PLAYER_COLUMNS
+from rosterkit.operators import matching
+from rosterkit.operators.cleanse import PLAYER_COLUMNS, comparable_players
 from rosterkit.plans import base
 from rosterkit.plans.player_updates import (
     PLAYER_UPDATE_JOB_SQL,
@@ -68,3 +69,15 @@ def test_wages_of_a_month(spark, scratch):
     assert [d.isoformat() for d in month_starts(datetime.date(2026, 12, 1), datetime.date(2027, 1, 1))] == [
         "2026-12-01", "2027-01-01", "2027-02-01"
     ]
+
+
+def test_many_updates_match_without_shuffling_all_players(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(matching, "fits_broadcast", lambda *_: False)
+    folder = f"{data_root}/sf0.001"
+    players = comparable_players(base.player_rows(spark, folder))
+    few = players.limit(5)
+    assert matching.known_players(players, few).count() < players.distinct().count() / 2
+    table = PlayerTable(spark, scratch)
+    table.create(base.player_rows(spark, folder))
+    table.apply(base.salary_updates(spark, folder))
+    assert_matches_sql(table.read(), PLAYER_UPDATE_JOB_SQL, folder)
