@@ -186,6 +186,22 @@ def test_stopped_salary_merge_is_finished_when_its_batch_comes_again(spark, scra
     assert Counter(map(tuple, table.read(spark).collect())) == expected
 
 
+def test_salary_table_is_rewritten_once_for_several_batches(spark, scratch):
+    table = SalaryTable(os.path.join(scratch, "players"), buckets=4, merge_after=3)
+    table.create(target_of(spark))
+    log = table.log(spark)
+    stored = table._read(spark).inputFiles()
+    rows = [update(i, *row, club="FC X") for i, row in enumerate(
+        [("A", "€5K", 3, 3), ("N", None, 3, 3), ("Z", "€6K", 4, 4), ("A", "€4K", 1, 5)])]
+    for number, row in enumerate(rows):
+        batch = spark.createDataFrame([row], UPDATES).withColumn("continent", F.translate("continent", "'", ""))
+        for _ in range(2):
+            table.add(log, batch, number)
+        assert (table._read(spark).inputFiles() == stored) == (number < 2)
+        expected = batch_merge(spark, rows[: number + 1])
+        assert Counter(map(tuple, table.read(spark).collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_late_updates_are_dropped(spark, scratch):
     landing, checkpoint = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
     table = SalaryTable(os.path.join(scratch, "players"), buckets=4)
