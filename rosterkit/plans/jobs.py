@@ -79,7 +79,7 @@ class JobOutputs:
 
 def export_by_continent(players: DataFrame, lookup: DataFrame, output: str) -> None:
     """Write players with their continent as CSV, one folder per continent."""
-    write_partitioned_csv(enrich_players(players, lookup), output, "continent")
+    write_partitioned_csv(enrich_players(players, lookup), output, "continent", few_values=True)
 
 
 def merged_players(

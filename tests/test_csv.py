@@ -71,6 +71,16 @@ def test_partitioned_layout_and_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_few_values_are_written_without_moving_rows(spark, scratch):
+    out = os.path.join(scratch, "parts")
+    rows = spark.range(60, numPartitions=3).selectExpr("string(id) AS name", "string(id % 2) AS side")
+    c.write_partitioned_csv(rows, out, "side", few_values=True)
+    # Each of the three partitions writes its own file for either value.
+    assert len(list(files(out))) == 6
+    back = c.read_csv(spark, out, schema=c.text_schema(["name", "side"]), partitions=["side"])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_partition_read_prunes(spark, scratch):
     out = os.path.join(scratch, "parts")
     c.write_partitioned_csv(spark.createDataFrame(ROWS, SCHEMA), out, "continent")
