@@ -17,6 +17,7 @@ from rosterkit.operators.reports import ascending, descending, top_k
 from rosterkit.operators.updates import utc_day
 from rosterkit.streaming.results import StreamResults
 from rosterkit.streaming.sinks import BATCH, foreach_batch_writer, latest_rows, read_batches
+from rosterkit.streaming.state import state_partitions
 
 
 COUNTS = "day date, continent string, updates long, total_salary decimal(30,2)"
@@ -28,6 +29,7 @@ def _start(
     checkpoint: str,
     available_now: bool,
     processing_time: str | None,
+    partitions: int | None,
 ) -> StreamingQuery:
     writer = (
         frame.writeStream.outputMode("update")
@@ -37,7 +39,8 @@ def _start(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds"
     )
-    return writer.start()
+    with state_partitions(frame.sparkSession, partitions):
+        return writer.start()
 
 
 def start_nationality_totals(
@@ -48,16 +51,18 @@ def start_nationality_totals(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running total value per cleaned nationality over streaming player rows.
 
     Rows are enriched against the static lookup (broadcast) and cleaned; the
     state store holds one running sum per nationality, and every batch
-    appends the totals it changed to ``changes``.
+    appends the totals it changed to ``changes``. ``partitions`` splits the
+    state (:func:`state_partitions`).
     """
     cleaned = clean_table(enrich_players(players, lookup))
     totals = cleaned.groupBy("nationality").agg(F.sum("value").alias("total_value"))
-    return _start(totals, foreach_batch_writer(changes, files=1), checkpoint, available_now, processing_time)
+    return _start(totals, foreach_batch_writer(changes, files=1), checkpoint, available_now, processing_time, partitions)
 
 
 def current_top_countries(spark: SparkSession, changes: str, k: int = 3) -> DataFrame:
@@ -83,6 +88,7 @@ def start_update_counts_by_day(
     allowed_lateness: str = "22 days",
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Updates and their salary total per UTC day of effect and continent.
 
@@ -92,6 +98,7 @@ def start_update_counts_by_day(
     the groups it changed to ``changes``, a folder or a store that is compacted
     as it grows. Updates later than the watermark are
     not counted; :func:`updates_too_late` says how many there were.
+    ``partitions`` splits the state (:func:`state_partitions`).
     """
     rows = (
         updates.withColumn("continent", strip_apostrophes("continent"))
@@ -106,7 +113,7 @@ def start_update_counts_by_day(
         utc_day(F.col("w.start")).alias("day"), "continent", "updates", "total_salary"
     )
     write = changes.write if isinstance(changes, StreamResults) else foreach_batch_writer(changes, files=1)
-    return _start(out, write, checkpoint, available_now, processing_time)
+    return _start(out, write, checkpoint, available_now, processing_time, partitions)
 
 
 def updates_too_late(query: StreamingQuery) -> int:

@@ -217,6 +217,32 @@ def test_late_updates_are_dropped(spark, scratch):
     assert got[("B", None)] == "€8K"
 
 
+def test_state_has_no_more_parts_than_cores(spark, scratch):
+    landing = land(spark, UPDATE_ROWS, UPDATES, os.path.join(scratch, "updates"), per_file=4)
+    table = SalaryTable(os.path.join(scratch, "players"), buckets=4)
+    table.create(target_of(spark))
+    stream = stream_of(spark, spark.createDataFrame([], UPDATES).schema, landing)
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        started = {
+            cores: [
+                start_salary_upsert(stream, table, os.path.join(scratch, "late"), late_after="48 hours"),
+                start_update_counts_by_day(stream, os.path.join(scratch, "days"), os.path.join(scratch, "counts")),
+            ],
+            3: [start_update_counts_by_day(
+                stream, os.path.join(scratch, "days-3"), os.path.join(scratch, "counts-3"), partitions=3)],
+        }
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for parts, queries in started.items():
+        for query in queries:
+            query.awaitTermination()
+            used = {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]}
+            assert used == {parts}
+
+
 def test_update_counts_by_day(spark, scratch):
     landing = os.path.join(scratch, "updates")
     out, checkpoint = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
