@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.operators.joins import by_possible_partner
+
 # Columns that describe a player in both tables.
 DETAILS = ("name", "nationality", "club", "age", "score", "value", "salary")
 # A rating moves by this much at most from one file to the next.
@@ -25,12 +27,15 @@ VALUE_FACTOR = 2.0
 # Values are compared by bands of this ratio; neighbouring bands may be one player's.
 BAND = 1.5
 
-# Columns in common, whether age and score must be known and near, and whether values must be near.
+# Columns in common, whether age and score must be known, whether only players near in them
+# meet, and whether values must be near. Most players are alone in the groups of the first level,
+# so few are left for the second, where a known player stands in several cells.
 LEVELS = (
-    (("name", "nationality", "club", "salary"), True, False),
-    (("name", "nationality", "club"), False, False),
-    (("name", "nationality", "band"), True, True),
-    (("name", "nationality"), False, True),
+    (("name", "nationality", "club", "salary"), True, False, False),
+    (("name", "nationality", "club", "salary"), True, True, False),
+    (("name", "nationality", "club"), False, False, False),
+    (("name", "nationality", "band"), True, True, True),
+    (("name", "nationality"), False, False, True),
 )
 
 
@@ -53,9 +58,13 @@ def _near(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> tuple[DataFr
 
 
 def sole_pairs(
-    known: DataFrame, found: DataFrame, keys: tuple[str, ...], near: bool, near_value: bool
+    known: DataFrame, found: DataFrame, keys: tuple[str, ...], complete: bool, near: bool, near_value: bool
 ) -> DataFrame:
     """``player_no`` and ``first_line`` of players who are alone with each other in a group."""
+    if complete:
+        known, found = (df.dropna(subset=["age", "score"]) for df in (known, found))
+    # Known players whom no new one can meet are dropped before they are put into cells.
+    known, _ = by_possible_partner(known, found, [k for k in keys if k != "band"])
     old, new = (df.withColumn("band", _band()) for df in (known, found))
     cells: list[str] = []
     if near:
@@ -109,14 +118,13 @@ def follow_players(known: DataFrame, found: DataFrame, stage: Callable[[DataFram
     both with the cleaned ``DETAILS``; ``known`` gives the age that a player has
     by now if no birthday came since. Players without a partner are left out.
     ``stage`` stores a table and returns it as read back, so that no level
-    repeats the work of those before it.
+    repeats the work of those before it, and each reads only the players whom
+    those before it left.
     """
-    pairs: DataFrame | None = None
-    for keys, near, near_value in LEVELS:
-        old, new = known, found
-        if pairs is not None:
-            old = known.join(pairs, "player_no", "left_anti")
-            new = found.join(pairs, "first_line", "left_anti")
-        more = stage(sole_pairs(old, new, keys, near, near_value))
-        pairs = more if pairs is None else pairs.unionByName(more)
-    return pairs
+    levels: list[DataFrame] = []
+    for level in LEVELS:
+        if levels:
+            known = stage(known.join(levels[-1], "player_no", "left_anti"))
+            found = stage(found.join(levels[-1], "first_line", "left_anti"))
+        levels.append(stage(sole_pairs(known, found, *level)))
+    return reduce(DataFrame.unionByName, levels)

@@ -1,6 +1,7 @@
 """Players are followed through dated player files that carry no number."""
 
 import datetime
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -91,3 +92,30 @@ def test_numbers_agree_with_the_withheld_ones(spark, data_root):
     assert (taken["player_id_x"] == taken["player_id_y"]).mean() >= 0.999
     same = lines[lines["named"]].merge(later[later["named"]], on=["file", "player_id"])
     assert (same["player_no_x"] == same["player_no_y"]).mean() >= 0.95
+
+
+def test_only_players_who_are_not_alone_are_put_into_cells(spark, scratch, monkeypatch):
+    """Made-up players for the test: two of one club share a name, all others are alone."""
+    from itertools import count
+
+    from rosterkit.operators import following
+
+    details = "name string, nationality string, club string, age int, score int, value decimal(20,2), salary decimal(20,2)"
+    names = [("twin", 20, 60), ("twin", 30, 70), *((f"p{i}", 25, 65) for i in range(20))]
+    rows = [(n, "x", "c", age, score, 100, 5) for n, age, score in names]
+    players = spark.createDataFrame([(i, *(r[:5]), *map(Decimal, r[5:])) for i, r in enumerate(rows)], f"player_no long, {details}")
+    in_cells, near, numbers = [], following._near, count()
+
+    def counted(old, new, keys):
+        in_cells.append(old.count())
+        return near(old, new, keys)
+
+    def stage(df):
+        path = f"{scratch}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    monkeypatch.setattr(following, "_near", counted)
+    pairs = following.follow_players(players, players.withColumnRenamed("player_no", "first_line"), stage)
+    assert sorted(map(tuple, pairs.collect())) == [(i, i) for i in range(len(rows))]
+    assert in_cells == [2, 0]
